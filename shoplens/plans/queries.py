@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import marts
-from shoplens.plans.inputs import clean_events_of
+from shoplens.operators import insights
+from shoplens.plans import marts, reports
+from shoplens.plans.inputs import SEGMENT_GROUPS, clean_events_of, read_table
 
 
 # ---------------------------------------------------------------- marts
@@ -78,3 +79,157 @@ def smartphone_brand_price_band_mom_diagnostics(spark: SparkSession, data_dir: s
     return marts.smartphone_brand_price_band_mom_diagnostics(
         monthly_smartphone_brand_price_band_performance(spark, data_dir)
     )
+
+
+# ---------------------------------------------------------------- rankings
+
+
+def revenue_leaders_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each top-level category ranked by November 2019 revenue."""
+    return reports.revenue_leaders_at(category_mom_diagnostics(spark, data_dir), "category")
+
+
+def growth_contributors_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each top-level category ranked by its October-to-November 2019 revenue change."""
+    return reports.growth_contributors_at(category_mom_diagnostics(spark, data_dir), "category")
+
+
+def conversion_declines_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each well-supported top-level category ranked by cart-to-purchase rate change, largest decline first."""
+    return reports.conversion_declines_at(category_mom_diagnostics(spark, data_dir), "category")
+
+
+def revenue_leaders_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each electronics subcategory ranked by November 2019 revenue."""
+    return reports.revenue_leaders_at(electronics_subcategory_mom_diagnostics(spark, data_dir), "subcategory")
+
+
+def growth_contributors_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each electronics subcategory ranked by its October-to-November 2019 revenue change."""
+    return reports.growth_contributors_at(electronics_subcategory_mom_diagnostics(spark, data_dir), "subcategory")
+
+
+def conversion_declines_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each well-supported electronics subcategory ranked by cart-to-purchase rate change, largest decline first."""
+    return reports.conversion_declines_at(electronics_subcategory_mom_diagnostics(spark, data_dir), "subcategory")
+
+
+def revenue_leaders_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each smartphone brand ranked by November 2019 revenue."""
+    return reports.revenue_leaders_at(smartphone_brand_mom_diagnostics(spark, data_dir), "brand")
+
+
+def growth_contributors_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each smartphone brand ranked by its October-to-November 2019 revenue change."""
+    return reports.growth_contributors_at(smartphone_brand_mom_diagnostics(spark, data_dir), "brand")
+
+
+def conversion_declines_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each well-supported smartphone brand ranked by cart-to-purchase rate change, largest decline first."""
+    return reports.conversion_declines_at(smartphone_brand_mom_diagnostics(spark, data_dir), "brand")
+
+
+def revenue_leaders_price_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each smartphone price band ranked by November 2019 revenue."""
+    return reports.revenue_leaders_at(smartphone_price_band_mom_diagnostics(spark, data_dir), "price_band")
+
+
+def growth_contributors_price_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each smartphone price band ranked by its October-to-November 2019 revenue change."""
+    return reports.growth_contributors_at(smartphone_price_band_mom_diagnostics(spark, data_dir), "price_band")
+
+
+def conversion_declines_price_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each well-supported smartphone price band ranked by cart-to-purchase rate change, largest decline first."""
+    return reports.conversion_declines_at(smartphone_price_band_mom_diagnostics(spark, data_dir), "price_band")
+
+
+def revenue_leaders_brand_price_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each smartphone brand and price band ranked by November 2019 revenue."""
+    return reports.revenue_leaders_at(smartphone_brand_price_band_mom_diagnostics(spark, data_dir), "brand_price_band")
+
+
+def growth_contributors_brand_price_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each smartphone brand and price band ranked by its October-to-November 2019 revenue change."""
+    return reports.growth_contributors_at(smartphone_brand_price_band_mom_diagnostics(spark, data_dir), "brand_price_band")
+
+
+def conversion_declines_brand_price_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each well-supported smartphone brand and price band ranked by cart-to-purchase rate change, largest decline first."""
+    return reports.conversion_declines_at(smartphone_brand_price_band_mom_diagnostics(spark, data_dir), "brand_price_band")
+
+
+# ---------------------------------------------------------------- reports
+
+
+def kpi_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-by-month overview of the headline KPIs and session rates."""
+    return reports.kpi_overview(monthly_kpis(spark, data_dir))
+
+
+def kpi_growth_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline metrics of October and November 2019 with percent change."""
+    return insights.kpi_growth_summary(monthly_kpis(spark, data_dir))
+
+
+def funnel_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion rates of October and November 2019 with change in points."""
+    return insights.funnel_change_summary(monthly_kpis(spark, data_dir))
+
+
+def subcategory_growth_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each electronics subcategory's share of the net electronics revenue change."""
+    return reports.subcategory_growth_share(electronics_subcategory_mom_diagnostics(spark, data_dir))
+
+
+def growth_concentration_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the positive category growth carried by the top 4 growing categories."""
+    return insights.growth_concentration(category_mom_diagnostics(spark, data_dir), marts.CATEGORY_KEYS, 4, "positive")
+
+
+def growth_concentration_price_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the net smartphone growth carried by the top 3 growing price bands."""
+    return insights.growth_concentration(
+        smartphone_price_band_mom_diagnostics(spark, data_dir), marts.PRICE_BAND_KEYS, 3, "net")
+
+
+def growth_concentration_brand_price_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the net smartphone growth carried by the top 3 growing brand and band segments."""
+    return insights.growth_concentration(
+        smartphone_brand_price_band_mom_diagnostics(spark, data_dir), marts.BRAND_PRICE_BAND_KEYS, 3, "net")
+
+
+def segment_group_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, change and shares of the named brand and price-band groups."""
+    return reports.segment_group_rollup(
+        read_table(spark, data_dir, SEGMENT_GROUPS),
+        smartphone_brand_mom_diagnostics(spark, data_dir),
+        smartphone_price_band_mom_diagnostics(spark, data_dir),
+    )
+
+
+def growth_risk_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smartphone brand and band segments labelled by growth and conversion direction."""
+    return reports.growth_risk_segments(smartphone_brand_price_band_mom_diagnostics(spark, data_dir))
+
+
+def top_bands_per_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each smartphone brand's three fastest growing price bands."""
+    return reports.top_bands_per_brand(smartphone_brand_price_band_mom_diagnostics(spark, data_dir))
+
+
+def unknown_segment_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and growth carried by events with a missing category or smartphone brand."""
+    return reports.unknown_segment_impact(
+        category_mom_diagnostics(spark, data_dir), smartphone_brand_mom_diagnostics(spark, data_dir))
+
+
+def growth_driver_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The largest revenue-growth contributor at each drill-down level."""
+    return reports.growth_driver_path(
+        category_mom_diagnostics(spark, data_dir),
+        electronics_subcategory_mom_diagnostics(spark, data_dir),
+        smartphone_brand_mom_diagnostics(spark, data_dir),
+        smartphone_price_band_mom_diagnostics(spark, data_dir),
+        smartphone_brand_price_band_mom_diagnostics(spark, data_dir),
+    )
