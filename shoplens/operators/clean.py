@@ -110,3 +110,15 @@ def summarize_rejections(rejected: DataFrame, raw_counts: DataFrame) -> DataFram
         "rejected_rows",
         pct("rejected_rows", "raw_rows").alias("share_pct"),
     )
+
+
+def merge_delivery(store: DataFrame, delivered: DataFrame, delivered_months: list[str]) -> DataFrame:
+    """The clean store after a delivery: stored rows of other months plus every delivered row.
+
+    Stored rows of the delivered months are replaced (all of them, even rows
+    the delivery does not repeat); delivered rows of other months (late or
+    early strays) join their month beside the stored rows.  Nothing is
+    deduplicated.
+    """
+    kept = store.filter(~F.col("event_month").isin(*delivered_months))
+    return kept.select(*CLEAN_COLUMNS).unionByName(delivered.select(*CLEAN_COLUMNS))

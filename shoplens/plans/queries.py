@@ -11,9 +11,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import insights
+from shoplens.operators import estimates, funnel, insights, profile, stage
+from shoplens.operators.clean import merge_delivery
 from shoplens.plans import marts, reports
-from shoplens.plans.inputs import SEGMENT_GROUPS, clean_events_of, read_table
+from shoplens.plans.inputs import (
+    CLEAN_EVENT_ARCHIVE,
+    RAW_FEEDS,
+    SEGMENT_GROUPS,
+    SHOP_EVENTS,
+    clean_events_of,
+    raw_feed_paths,
+    read_table,
+    table_path,
+)
+from shoplens.sources import raw
 
 
 # ---------------------------------------------------------------- marts
@@ -233,3 +244,130 @@ def growth_driver_path(spark: SparkSession, data_dir: str) -> DataFrame:
         smartphone_price_band_mom_diagnostics(spark, data_dir),
         smartphone_brand_price_band_mom_diagnostics(spark, data_dir),
     )
+
+
+# ---------------------------------------------------------------- history
+
+DELIVERED_MONTHS = ["2019-10", "2019-11"]
+
+
+def refreshed_store_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean history after merging the new deliveries into the archive, computed lazily."""
+    archive = read_table(spark, data_dir, CLEAN_EVENT_ARCHIVE)
+    return merge_delivery(archive, clean_events_of(spark, data_dir), DELIVERED_MONTHS)
+
+
+def history_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly KPIs and funnel over the whole clean history."""
+    return marts.monthly_kpis(refreshed_store_rows(spark, data_dir))
+
+
+def consecutive_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of revenue, purchases, users and conversion between consecutive months of the history."""
+    return insights.consecutive_month_growth(history_monthly_kpis(spark, data_dir))
+
+
+# ---------------------------------------------------------------- staging and profiles
+
+
+def stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean events with four category levels split from the path."""
+    return stage.stage_events(clean_events_of(spark, data_dir))
+
+
+def session_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session's first view, cart and purchase time per month."""
+    return funnel.session_steps(clean_events_of(spark, data_dir))
+
+
+def event_type_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per month and type with each type's share of its month."""
+    return profile.event_type_distribution(clean_events_of(spark, data_dir))
+
+
+def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row overview of the clean events with exact distinct counts."""
+    return profile.dataset_overview(clean_events_of(spark, data_dir))
+
+
+def missingness_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values of the optional clean columns."""
+    return profile.missingness_summary(clean_events_of(spark, data_dir))
+
+
+def purchase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases, revenue and mean purchase price per month."""
+    return profile.purchase_summary(clean_events_of(spark, data_dir))
+
+
+def null_timestamp_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count of clean events without a timestamp and whether that count is 0."""
+    return profile.null_timestamp_check(clean_events_of(spark, data_dir))
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type, filled and missing counts of every clean column."""
+    return profile.column_profile(clean_events_of(spark, data_dir))
+
+
+def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five clean events, the same ones on every run."""
+    return profile.sample_rows(clean_events_of(spark, data_dir), 5)
+
+
+def _each_feed(spark: SparkSession, data_dir: str, build) -> DataFrame:
+    parts = [build(read_table(spark, data_dir, feed), feed) for feed in RAW_FEEDS]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def inspect_raw_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw feed and column: type, filled and missing counts, missing share and distinct values."""
+    return _each_feed(spark, data_dir, profile.source_profile)
+
+
+def field_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct values of the usual analytics fields in each raw feed."""
+    return _each_feed(spark, data_dir, profile.field_cardinality)
+
+
+def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent values of the text and low-cardinality fields of each raw feed."""
+    return _each_feed(spark, data_dir, profile.top_values)
+
+
+def read_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 5,000 rows of the main raw feed, as delivered."""
+    return raw.read_sample(spark, table_path(data_dir, SHOP_EVENTS), 5000)
+
+
+def source_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw feed files with their sizes in bytes and row counts."""
+    return raw.source_inventory(spark, raw_feed_paths(data_dir))
+
+
+# ---------------------------------------------------------------- estimates
+
+
+def approx_dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overview of the clean events with estimated distinct counts."""
+    return profile.dataset_overview(clean_events_of(spark, data_dir), approximate=True)
+
+
+def approx_monthly_active_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated monthly active users, sessions, products and purchasing users."""
+    return estimates.active_counts(clean_events_of(spark, data_dir), {}, ["users", "sessions", "products",
+                                                                         "purchasing_users"])
+
+
+def approx_category_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated active users and sessions per month and top-level category."""
+    return estimates.active_counts(clean_events_of(spark, data_dir), stage.category_dims(), ["users", "sessions"])
+
+
+def approx_smartphone_brand_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated active and purchasing users per month and smartphone brand."""
+    return estimates.active_counts(marts.smartphone_events(clean_events_of(spark, data_dir)), stage.brand_dims(),
+                                   ["users", "purchasing_users"])
