@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import estimates, funnel, insights, profile, stage
 from shoplens.operators.clean import merge_delivery
-from shoplens.plans import marts, reports
+from shoplens.plans import jobs, marts, reports
 from shoplens.plans.inputs import (
     CLEAN_EVENT_ARCHIVE,
     RAW_FEEDS,
@@ -24,7 +24,9 @@ from shoplens.plans.inputs import (
     read_table,
     table_path,
 )
+from shoplens.session import run_folder
 from shoplens.sources import raw
+from shoplens.sources.store import write_clean_events
 
 
 # ---------------------------------------------------------------- marts
@@ -371,3 +373,52 @@ def approx_smartphone_brand_active_users(spark: SparkSession, data_dir: str) ->
     """Estimated active and purchasing users per month and smartphone brand."""
     return estimates.active_counts(marts.smartphone_events(clean_events_of(spark, data_dir)), stage.brand_dims(),
                                    ["users", "purchasing_users"])
+
+
+# ---------------------------------------------------------------- stored outputs
+
+
+def _feed_paths(data_dir: str) -> dict[str, str]:
+    return {feed: table_path(data_dir, feed) for feed in RAW_FEEDS}
+
+
+def prepare_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean both raw feeds into a new month-partitioned store; return the stored rows."""
+    out = run_folder(spark, "prepare_clean_events")
+    return jobs.prepare_clean_events(spark, raw_feed_paths(data_dir), f"{out}/clean_events")
+
+
+def refresh_clean_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the archive as a store, merge the new deliveries for October and November 2019, return the store."""
+    out = run_folder(spark, "refresh_clean_months")
+    store_path = f"{out}/clean_events"
+    write_clean_events(spark, read_table(spark, data_dir, CLEAN_EVENT_ARCHIVE), store_path)
+    return jobs.refresh_clean_months(spark, raw_feed_paths(data_dir), store_path, DELIVERED_MONTHS)
+
+
+def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the raw feeds into a store, build the eleven marts from it, return their row counts."""
+    out = run_folder(spark, "build_marts")
+    jobs.prepare_clean_events(spark, raw_feed_paths(data_dir), f"{out}/clean_events")
+    return jobs.build_marts(spark, f"{out}/clean_events", f"{out}/marts")
+
+
+def export_dashboard_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the marts and export the seven dashboard files; return table, file and row count."""
+    out = run_folder(spark, "export_dashboard_datasets")
+    jobs.prepare_clean_events(spark, raw_feed_paths(data_dir), f"{out}/clean_events")
+    jobs.build_marts(spark, f"{out}/clean_events", f"{out}/marts")
+    return jobs.export_dashboard_datasets(spark, f"{out}/marts", f"{out}/exports")
+
+
+def rejected_event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the raw rows cleaning drops; count them per feed and reason."""
+    out = run_folder(spark, "rejected_event_summary")
+    return jobs.rejected_event_summary(spark, _feed_paths(data_dir), f"{out}/quarantine")
+
+
+def profile_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the raw feeds into a store and profile it in one job."""
+    out = run_folder(spark, "profile_clean_events")
+    jobs.prepare_clean_events(spark, raw_feed_paths(data_dir), f"{out}/clean_events")
+    return jobs.profile_clean_events(spark, f"{out}/clean_events", f"{out}/profile")
