@@ -165,18 +165,16 @@ def _grain_rows(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     return events.select(*keys, F.inline(rows))
 
 
-def segment_performance(
+def member_partials(
     events: DataFrame,
     dims: Mapping[str, Column] | None = None,
     period: str = "event_month",
-    event_rates: bool = False,
 ) -> DataFrame:
-    """The performance table of ``events`` per ``period`` and segment ``dims``.
+    """First phase of the performance table: one row per (keys, grain, member).
 
-    ``dims`` maps output key names to Column expressions over the events
-    (for example ``{"brand": coalesce(brand, 'unknown')}``); they are
-    projected once, before any aggregation.  With ``event_rates`` the two
-    event-level conversion rates are appended.
+    Rows carry combinable partial results (counts, exact revenue, purchase
+    flag, first-step times), so partials of separate batches of events can be
+    merged with ``merge_member_partials`` and still give the exact table.
     """
     dims = dict(dims or {})
     keys = [period, *dims]
@@ -196,7 +194,7 @@ def segment_performance(
     def first(event_type: str) -> Column:
         return F.min(F.when(F.col("etype") == event_type, F.col("ts")))
 
-    members = tagged.groupBy(*keys, "grain", "member_id", "member_key").agg(
+    return tagged.groupBy(*keys, "grain", "member_id", "member_key").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("etype") == VIEW).alias("views"),
         F.count_if(F.col("etype") == CART).alias("carts"),
@@ -209,6 +207,25 @@ def segment_performance(
         first(PURCHASE).alias("p"),
     )
 
+
+def merge_member_partials(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Combine member partials of several batches into one row per (keys, grain, member)."""
+    return partials.groupBy(*keys, "grain", "member_id", "member_key").agg(
+        F.sum("n").alias("n"),
+        F.sum("views").alias("views"),
+        F.sum("carts").alias("carts"),
+        F.sum("purchases").alias("purchases"),
+        F.sum("revenue").alias("revenue"),
+        F.sum("priced").alias("priced"),
+        F.max("bought").alias("bought"),
+        F.min("v").alias("v"),
+        F.min("c").alias("c"),
+        F.min("p").alias("p"),
+    )
+
+
+def performance_from_members(members: DataFrame, keys: Sequence[str], event_rates: bool = False) -> DataFrame:
+    """Second phase: count members and funnel outcomes per keys, then derive the rates."""
     g = F.col("grain")
     is_user = g == _USER
     is_session = (g == _SESSION) & F.col("member_key").isNotNull()
@@ -239,3 +256,21 @@ def segment_performance(
     if event_rates:
         rates.update(event_conversion_rates())
     return out.select("*", *[expr.alias(name) for name, expr in rates.items()])
+
+
+def segment_performance(
+    events: DataFrame,
+    dims: Mapping[str, Column] | None = None,
+    period: str = "event_month",
+    event_rates: bool = False,
+) -> DataFrame:
+    """The performance table of ``events`` per ``period`` and segment ``dims``.
+
+    ``dims`` maps output key names to Column expressions over the events
+    (for example ``{"brand": coalesce(brand, 'unknown')}``); they are
+    projected once, before any aggregation.  With ``event_rates`` the two
+    event-level conversion rates are appended.
+    """
+    dims = dict(dims or {})
+    keys = [period, *dims]
+    return performance_from_members(member_partials(events, dims, period), keys, event_rates)

@@ -26,7 +26,8 @@ from shoplens.plans.inputs import (
 )
 from shoplens.session import run_folder
 from shoplens.sources import raw
-from shoplens.sources.store import write_clean_events
+from shoplens.sources.store import read_clean_events, write_clean_events
+from shoplens.streaming import jobs as streaming
 
 
 # ---------------------------------------------------------------- marts
@@ -422,3 +423,50 @@ def profile_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "profile_clean_events")
     jobs.prepare_clean_events(spark, raw_feed_paths(data_dir), f"{out}/clean_events")
     return jobs.profile_clean_events(spark, f"{out}/clean_events", f"{out}/profile")
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _drain(query) -> None:
+    """Wait for an available-now query to process everything and stop; re-raise its failure."""
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the main raw feed as a stream into a new store; return the stored rows."""
+    out = run_folder(spark, "stream_clean_events")
+    _drain(streaming.start_clean_stream(spark, table_path(data_dir, SHOP_EVENTS), f"{out}/clean_events",
+                                        f"{out}/checkpoint", available_now=True, max_files_per_trigger=1))
+    return read_clean_events(spark, f"{out}/clean_events")
+
+
+def stream_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly KPIs kept current from the main raw feed as a stream; return the final table."""
+    out = run_folder(spark, "stream_monthly_kpis")
+    _drain(streaming.start_monthly_kpis_stream(spark, table_path(data_dir, SHOP_EVENTS), f"{out}/state",
+                                               f"{out}/result", f"{out}/checkpoint", available_now=True,
+                                               max_files_per_trigger=1))
+    columns = ["event_month", *funnel.PERFORMANCE_COLUMNS, *funnel.EVENT_RATE_COLUMNS]
+    return streaming.read_result(spark, f"{out}/result", "event_month", columns)
+
+
+def stream_session_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session steps maintained from the main raw feed as a stream; return the final table."""
+    out = run_folder(spark, "stream_session_steps")
+    _drain(streaming.start_session_steps_stream(spark, table_path(data_dir, SHOP_EVENTS), f"{out}/state",
+                                                f"{out}/checkpoint", available_now=True, max_files_per_trigger=1))
+    return streaming.session_steps_result(spark, f"{out}/state")
+
+
+def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly activity kept current from the main raw feed as a stream; return the final table."""
+    out = run_folder(spark, "stream_hourly_activity")
+    _drain(streaming.start_hourly_activity_stream(spark, table_path(data_dir, SHOP_EVENTS), f"{out}/state",
+                                                  f"{out}/result", f"{out}/checkpoint", available_now=True,
+                                                  max_files_per_trigger=1))
+    columns = ["event_day", "event_hour", "total_events", "view_events", "cart_events", "purchase_events",
+               "purchase_revenue"]
+    return streaming.read_result(spark, f"{out}/result", "event_day", columns)
