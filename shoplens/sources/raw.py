@@ -15,13 +15,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.schema import RAW_EVENT_FIELDS
+from shoplens.sources import files
 
 SUPPORTED_FORMATS = {".csv": "csv", ".parquet": "parquet"}
 
 
-def file_format(path: str) -> str:
-    """The reader format for a path, chosen by suffix; other suffixes are refused."""
+def file_format(path: str, spark: SparkSession | None = None) -> str:
+    """The reader format for a path, chosen by suffix; other suffixes are refused.
+
+    A directory without a suffix takes the suffix of the files inside it.
+    """
     suffix = os.path.splitext(path.rstrip("/"))[1].lower()
+    if not suffix and spark is not None and files.is_directory(spark, path):
+        inner = {os.path.splitext(f)[1].lower() for f in files.list_children(spark, path, False)}
+        inner.discard(".crc")
+        if len(inner) == 1:
+            suffix = inner.pop()
     if suffix not in SUPPORTED_FORMATS:
         raise ValueError(f"unsupported input file type {suffix!r} for {path}; expected CSV or Parquet")
     return SUPPORTED_FORMATS[suffix]
@@ -33,7 +42,7 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     CSV is read with a header and every column as text (no schema inference:
     it costs a pass and guesses types); Parquet keeps its stored types.
     """
-    fmt = file_format(path)
+    fmt = file_format(path, spark)
     reader = spark.read.format(fmt)
     if fmt == "csv":
         reader = reader.option("header", True).option("escape", '"').option("inferSchema", False)
@@ -100,7 +109,7 @@ def source_inventory(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     listings = []
     counts = []
     for p in paths:
-        file_format(p)
+        file_format(p, spark)
         listing = (
             spark.read.format("binaryFile")
             .load(p)
