@@ -238,6 +238,11 @@ def unknown_segment_impact(spark: SparkSession, data_dir: str) -> DataFrame:
         category_mom_diagnostics(spark, data_dir), smartphone_brand_mom_diagnostics(spark, data_dir))
 
 
+def opportunity_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smartphone brands by price bands, holding each segment's revenue change."""
+    return reports.opportunity_matrix(smartphone_brand_price_band_mom_diagnostics(spark, data_dir))
+
+
 def growth_driver_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest revenue-growth contributor at each drill-down level."""
     return reports.growth_driver_path(

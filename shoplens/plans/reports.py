@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.functions.segments import PRICE_BAND_LABELS
 from shoplens.operators import insights
 from shoplens.operators.rankings import conversion_declines, growth_contributors, revenue_leaders
 from shoplens.plans.marts import (
@@ -124,3 +125,17 @@ def growth_driver_path(category: DataFrame, subcategory: DataFrame, brand: DataF
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def opportunity_matrix(brand_band_diag: DataFrame, value: str = "revenue_delta") -> DataFrame:
+    """Smartphone brands as rows and price bands as columns, holding ``value`` per segment.
+
+    The band labels are passed to ``pivot`` explicitly, in band order, so
+    Spark needs no extra pass to discover them; a brand without a segment in
+    a band gets NULL there.
+    """
+    return (
+        brand_band_diag.groupBy("brand")
+        .pivot("price_band", list(PRICE_BAND_LABELS))
+        .agg(F.max(value))
+    )
