@@ -12,21 +12,28 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The only accepted shape once the zone suffix is gone; \z anchors at the very
-# end so that a trailing line break is not tolerated.
-_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_ZONE_SUFFIX = " UTC"
 
 
 def normalized_event_time(raw: Column | str) -> Column:
     """The raw text with a trailing `` UTC`` removed and ``/`` read as ``-``."""
     col = F.col(raw) if isinstance(raw, str) else raw
-    return F.translate(F.regexp_replace(col, r" UTC\z", ""), "/", "-")
+    bare = F.when(col.endswith(_ZONE_SUFFIX), col.substr(F.lit(1), F.length(col) - len(_ZONE_SUFFIX))).otherwise(col)
+    return F.translate(bare, "/", "-")
 
 
 def parse_event_time(raw: Column | str) -> Column:
-    """Parse raw event-time text to ``timestamp_ntz``; invalid text gives NULL."""
+    """Parse raw event-time text to ``timestamp_ntz``; invalid text gives NULL.
+
+    The text is cast leniently and then required to equal the canonical
+    ``YYYY-MM-DD HH:MM:SS`` rendering of the parsed value.  That round trip
+    accepts exactly the calendar-valid times of that shape: partial dates
+    (``2019-10``), other separators, padding, line breaks and impossible
+    dates (``2019-02-30``) all fail it, without a regular expression.
+    """
     text = normalized_event_time(raw)
-    return F.when(text.rlike(_TIME_SHAPE), text.try_cast("timestamp_ntz"))
+    ts = text.try_cast("timestamp_ntz")
+    return F.when(ts.cast("string") == text, ts)
 
 
 def calendar_fields(ts: Column | str) -> dict[str, Column]:

@@ -274,3 +274,48 @@ def segment_performance(
     dims = dict(dims or {})
     keys = [period, *dims]
     return performance_from_members(member_partials(events, dims, period), keys, event_rates)
+
+
+def multi_segment_performance(
+    events: DataFrame,
+    segmentations: Mapping[str, tuple[Column | None, Mapping[str, Column]]],
+    period: str = "event_month",
+) -> DataFrame:
+    """Performance tables of several segmentations from one scan of ``events``.
+
+    ``segmentations`` maps a name to ``(scope, dims)``: an optional row filter
+    and the segment keys.  Every event is fanned out once per segmentation
+    whose scope it is in, tagged with the name; keys a segmentation does not
+    use are NULL.  The usual two-level aggregation then runs once over the
+    fanned-out rows, grouped additionally by the segmentation name.  The
+    result has a ``segmentation`` column, the union of all key columns, the
+    19 performance columns and the two event rates; select one segmentation
+    with ``split_segmentation``.
+    """
+    key_types: dict[str, str] = {}
+    for _, dims in segmentations.values():
+        for name, expr in dims.items():
+            key_types.setdefault(name, events.select(expr.alias(name)).schema[name].dataType.simpleString())
+    entries = []
+    for seg, (scope, dims) in segmentations.items():
+        entries.append(F.struct(
+            F.lit(seg).alias("segmentation"),
+            *[(dims[k] if k in dims else F.lit(None)).cast(t).alias(k) for k, t in key_types.items()],
+            (F.coalesce(scope, F.lit(False)) if scope is not None else F.lit(True)).alias("in_scope"),
+        ))
+    fanned = (
+        events.select(period, "event_ts", "event_type", "user_id", "user_session", "product_id", "price",
+                      F.inline(F.array(*entries)))
+        .filter(F.col("in_scope"))
+        .drop("in_scope")
+    )
+    keys = ["segmentation", *key_types]
+    partials = member_partials(fanned, {k: F.col(k) for k in keys}, period)
+    return performance_from_members(partials, [period, *keys], event_rates=True)
+
+
+def split_segmentation(combined: DataFrame, name: str, dims: Sequence[str], period: str = "event_month",
+                       event_rates: bool = False) -> DataFrame:
+    """One segmentation's performance table out of ``multi_segment_performance``."""
+    rates = EVENT_RATE_COLUMNS if event_rates else []
+    return combined.filter(F.col("segmentation") == name).select(period, *dims, *PERFORMANCE_COLUMNS, *rates)

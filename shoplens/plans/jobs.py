@@ -35,14 +35,15 @@ def refresh_clean_months(spark: SparkSession, raw_paths: list[str], store_path:
 def build_marts(spark: SparkSession, store_path: str, marts_path: str) -> DataFrame:
     """Build and store the eleven marts from the clean store; return each mart's row count.
 
-    Performance marts read the clean store; each comparison mart reads the
-    stored performance mart it compares.  A mart replaces its earlier version
-    only once the new one is complete.
+    The six performance marts come from a single scan of the clean store
+    (``marts.performance_marts``); each comparison mart reads the stored
+    performance mart it compares.  A mart replaces its earlier version only
+    once the new one is complete.
     """
-    events = read_clean_events(spark, store_path)
+    performance = marts.performance_marts(read_clean_events(spark, store_path))
     for name in marts.MART_ORDER:
-        if name in marts.PERFORMANCE_MARTS:
-            df = marts.PERFORMANCE_MARTS[name](events)
+        if name in performance:
+            df = performance[name]
         else:
             source, build = marts.DIAGNOSTICS_MARTS[name]
             df = build(spark.read.parquet(f"{marts_path}/{source}"))

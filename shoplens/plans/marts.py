@@ -3,6 +3,10 @@
 Performance marts take clean events; comparison marts take the performance
 mart they compare.  Each is a preset of ``segment_performance`` or
 ``compare_periods`` with its own segmentation and scope.
+
+A comparison is small (one row per segment) but is read several times: by
+its share columns and by the reports built on it.  It is therefore computed
+once and checkpointed before anything else reads it.
 """
 
 from __future__ import annotations
@@ -11,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators.compare import Periods, compare_periods, with_share
-from shoplens.operators.funnel import segment_performance
+from shoplens.operators.funnel import multi_segment_performance, segment_performance, split_segmentation
 from shoplens.operators.stage import (
     brand_dims,
     brand_price_band_dims,
@@ -21,6 +25,7 @@ from shoplens.operators.stage import (
     smartphone_scope,
     subcategory_dims,
 )
+from shoplens.session import materialized
 
 PERIODS = Periods()
 
@@ -73,18 +78,18 @@ def monthly_smartphone_brand_price_band_performance(events: DataFrame) -> DataFr
 
 def category_mom_diagnostics(perf: DataFrame, periods: Periods = PERIODS) -> DataFrame:
     """Category comparison of two months (core block)."""
-    return compare_periods(perf, CATEGORY_KEYS, periods)
+    return materialized(compare_periods(perf, CATEGORY_KEYS, periods))
 
 
 def electronics_subcategory_mom_diagnostics(perf: DataFrame, periods: Periods = PERIODS) -> DataFrame:
     """Electronics subcategory comparison with each one's share of current revenue."""
-    diag = compare_periods(perf.filter(electronics_scope()), SUBCATEGORY_KEYS, periods)
+    diag = materialized(compare_periods(perf.filter(electronics_scope()), SUBCATEGORY_KEYS, periods))
     return with_share(diag, periods.current_prefix + "purchase_revenue",
                       f"{periods.current_prefix}electronics_revenue_share_pct")
 
 
 def _smartphone_diagnostics(perf: DataFrame, keys: list[str], periods: Periods) -> DataFrame:
-    diag = compare_periods(perf, keys, periods, extended=True)
+    diag = materialized(compare_periods(perf, keys, periods, extended=True))
     diag = with_share(diag, periods.current_prefix + "purchase_revenue",
                       f"{periods.current_prefix}smartphone_revenue_share_pct")
     return with_share(diag, "revenue_delta", "net_smartphone_revenue_growth_share_pct")
@@ -105,6 +110,31 @@ def smartphone_brand_price_band_mom_diagnostics(perf: DataFrame, periods: Period
     return _smartphone_diagnostics(perf, BRAND_PRICE_BAND_KEYS, periods)
 
 
+def segmentations() -> dict[str, tuple]:
+    """Segmentation of each performance mart: (scope, dims, with event rates)."""
+    return {
+        "monthly_kpis": (None, {}, True),
+        "monthly_category_performance": (None, category_dims(), False),
+        "monthly_subcategory_performance": (None, subcategory_dims(), False),
+        "monthly_smartphone_brand_performance": (smartphone_scope(), brand_dims(), False),
+        "monthly_smartphone_price_band_performance": (smartphone_scope(), price_band_dims(), False),
+        "monthly_smartphone_brand_price_band_performance": (smartphone_scope(), brand_price_band_dims(), False),
+    }
+
+
+def performance_marts(events: DataFrame, names: list[str] | None = None) -> dict[str, DataFrame]:
+    """Several performance marts from one scan of the events.
+
+    The combined table (one row per period and segment of every requested
+    mart, so small) is computed once and checkpointed; each mart is then a
+    filter of it.
+    """
+    segs = segmentations()
+    names = names or list(segs)
+    combined = materialized(multi_segment_performance(events, {n: (segs[n][0], segs[n][1]) for n in names}))
+    return {n: split_segmentation(combined, n, list(segs[n][1]), event_rates=segs[n][2]) for n in names}
+
+
 # Each comparison mart, the performance mart it reads and its stored order.
 PERFORMANCE_MARTS = {
     "monthly_kpis": monthly_kpis,

@@ -244,13 +244,19 @@ def opportunity_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def growth_driver_path(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The largest revenue-growth contributor at each drill-down level."""
+    """The largest revenue-growth contributor at each drill-down level.
+
+    The five performance tables it compares come from one scan of the events.
+    """
+    perf = marts.performance_marts(clean_events_of(spark, data_dir), [
+        "monthly_category_performance", "monthly_subcategory_performance", "monthly_smartphone_brand_performance",
+        "monthly_smartphone_price_band_performance", "monthly_smartphone_brand_price_band_performance"])
     return reports.growth_driver_path(
-        category_mom_diagnostics(spark, data_dir),
-        electronics_subcategory_mom_diagnostics(spark, data_dir),
-        smartphone_brand_mom_diagnostics(spark, data_dir),
-        smartphone_price_band_mom_diagnostics(spark, data_dir),
-        smartphone_brand_price_band_mom_diagnostics(spark, data_dir),
+        marts.category_mom_diagnostics(perf["monthly_category_performance"]),
+        marts.electronics_subcategory_mom_diagnostics(perf["monthly_subcategory_performance"]),
+        marts.smartphone_brand_mom_diagnostics(perf["monthly_smartphone_brand_performance"]),
+        marts.smartphone_price_band_mom_diagnostics(perf["monthly_smartphone_price_band_performance"]),
+        marts.smartphone_brand_price_band_mom_diagnostics(perf["monthly_smartphone_brand_price_band_performance"]),
     )
 
 

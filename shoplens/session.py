@@ -6,7 +6,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on.  Timestamps are zone-less, so the session zone
 # only matters for display; adaptive execution coalesces small shuffles and
@@ -18,6 +19,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -56,6 +58,24 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved to the shared checkpoint folder, lineage cut.
+
+    Used for small results (one row per segment) that several later steps
+    read: without it each reader would recompute the whole pipeline from the
+    raw events.  A reliable checkpoint survives the loss of executors.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(os.path.join(shared_root(spark), "shoplens", "checkpoints"))
+    # A reliable checkpoint runs one job to compute the rows and another to
+    # write them; keeping them for the second job avoids computing twice.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return saved
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the shared root."""
     return os.path.join(shared_root(spark), "shoplens", job, uuid.uuid4().hex)

@@ -76,7 +76,23 @@ def read_raw_events(spark: SparkSession, paths: Sequence[str] | str) -> DataFram
     if not paths:
         raise FileNotFoundError("no raw event files were given")
     frames = [align_raw_fields(with_source_file(read_feed(spark, p))) for p in paths]
-    return union_by_name(frames)
+    return spread_few_splits(union_by_name(frames))
+
+
+def spread_few_splits(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when the input has fewer splits than cores.
+
+    A delivery of a few large files that cannot be split (for example one
+    Parquet row group per file) would otherwise clean and pre-aggregate on a
+    handful of tasks.  The rows are then hash-partitioned on all their
+    columns, which is deterministic (safe to recompute after a lost
+    executor) and spreads even a hot user or session.  Inputs with enough
+    splits, the normal case at scale, are left alone and cost no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, F.xxhash64(*[F.col(c) for c in df.columns]))
 
 
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
