@@ -153,7 +153,7 @@ def top_values(
     candidates: Sequence[str] = CANDIDATE_FIELDS,
     k: int = 10,
     max_distinct: int = 20,
-    buckets: int = 64,
+    buckets: int = 1024,
 ) -> DataFrame:
     """The ``k`` most frequent values of each profiled field, NULL included.
 

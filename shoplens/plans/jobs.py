@@ -17,6 +17,10 @@ from shoplens.sources.raw import read_raw_events
 from shoplens.sources.store import read_clean_events, write_clean_events, write_table
 
 
+class TimestampCheckFailed(RuntimeError):
+    """Some clean events have no event time."""
+
+
 def prepare_clean_events(spark: SparkSession, raw_paths: list[str], store_path: str,
                          overwrite: bool = False) -> DataFrame:
     """Read, align, clean and store raw feeds as the month-partitioned clean store."""
@@ -125,8 +129,8 @@ def profile_clean_events(spark: SparkSession, store_path: str, report_path: str)
         write_table(spark, df, f"{report_path}/{name}")
     check = spark.read.parquet(f"{report_path}/null_timestamp_check").first()
     if check is None or not check["passed"]:
-        raise RuntimeError(f"timestamp check failed: {check['null_event_ts'] if check else 'no result'} "
-                           "clean events have no event time")
+        raise TimestampCheckFailed(f"timestamp check failed: {check['null_event_ts'] if check else 'no result'} "
+                                   "clean events have no event time")
     return profile_report(spark, report_path)
 
 
