@@ -55,6 +55,11 @@ class Periods:
     period_column: str = "event_month"
 
 
+def period_slice(perf: DataFrame, period: str, column: str = "event_month") -> DataFrame:
+    """One period of a performance table."""
+    return perf.filter(F.col(column) == period)
+
+
 def align_periods(perf: DataFrame, keys: Sequence[str], periods: Periods, extended: bool) -> DataFrame:
     """One row per segment present in either period, both periods' values side by side."""
     needed = [col for _, col, *_ in _CORE_AMOUNTS] + [col for _, col, _ in _RATES]

@@ -75,6 +75,11 @@ def _first_time(event_type: str) -> Column:
     return F.min(F.when(F.col("event_type") == event_type, F.col("event_ts")))
 
 
+def sessioned_events(events: DataFrame) -> DataFrame:
+    """Events that carry a session id (the only ones the funnel looks at)."""
+    return events.filter(F.col("user_session").isNotNull())
+
+
 def session_steps(events: DataFrame, keys: Sequence[str] = ("event_month",)) -> DataFrame:
     """First view, cart and purchase time of each session per ``keys``.
 
@@ -82,7 +87,7 @@ def session_steps(events: DataFrame, keys: Sequence[str] = ("event_month",)) ->
     types still gets a row (with NULL times).
     """
     return (
-        events.filter(F.col("user_session").isNotNull())
+        sessioned_events(events)
         .groupBy(*keys, "user_session")
         .agg(
             _first_time(VIEW).alias("first_view_ts"),

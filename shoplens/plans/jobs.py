@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import profile
 from shoplens.operators.clean import clean_events, rejected_events, summarize_rejections
+from shoplens.operators.stage import stage_events
 from shoplens.plans import marts
 from shoplens.sources import export, store
 from shoplens.sources.raw import read_raw_events
@@ -55,6 +56,13 @@ def build_marts(spark: SparkSession, store_path: str, marts_path: str) -> DataFr
     return mart_row_counts(spark, marts_path)
 
 
+def register_staging_view(clean: DataFrame, name: str = "stg_events") -> DataFrame:
+    """Stage clean events (category levels added) and expose them to SQL as ``name``."""
+    staged = stage_events(clean)
+    staged.createOrReplaceTempView(name)
+    return staged
+
+
 def mart_row_counts(spark: SparkSession, marts_path: str) -> DataFrame:
     """One row per stored mart: its name and row count."""
     parts = [

@@ -197,3 +197,8 @@ MART_SORT = {
 def sort_columns(spec: list[tuple[str, bool]]) -> list:
     """Sort expressions for a (column, descending) list, NULLs last."""
     return [F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_last() for c, desc in spec]
+
+
+def ordered_mart(df: DataFrame, name: str) -> DataFrame:
+    """A mart in its presentation order (ties by the segment keys, NULLs last)."""
+    return df.orderBy(*sort_columns(MART_SORT[name]))

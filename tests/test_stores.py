@@ -94,3 +94,12 @@ def test_store_sorted_by_category_for_pushdown(spark, scratch):
 
 def test_delivery_id_is_stable():
     assert store.delivery_id(["b", "a"]) == store.delivery_id(["a", "b"])
+
+
+def test_staging_view_is_queryable_with_sql(spark):
+    from shoplens.plans.jobs import register_staging_view
+
+    events = clean_rows(spark, [dict(category_code="a.b.c.d.e"), dict(category_code=None)])
+    register_staging_view(events, "stg_events_test")
+    got = spark.sql("SELECT category_l1, category_l4 FROM stg_events_test ORDER BY category_l1 NULLS LAST").collect()
+    assert [(r.category_l1, r.category_l4) for r in got] == [("a", "d"), (None, None)]
