@@ -84,15 +84,17 @@ def spread_few_splits(df: DataFrame) -> DataFrame:
 
     A delivery of a few large files that cannot be split (for example one
     Parquet row group per file) would otherwise clean and pre-aggregate on a
-    handful of tasks.  The rows are then hash-partitioned on all their
-    columns, which is deterministic (safe to recompute after a lost
-    executor) and spreads even a hot user or session.  Inputs with enough
-    splits, the normal case at scale, are left alone and cost no shuffle.
+    handful of tasks.  Rows are then hash-partitioned on their position in
+    the input (split and offset), which spreads even a block of exact
+    repeated rows or a hot user evenly, and is deterministic for file scans,
+    so a lost executor's share is recomputed identically.  Inputs with
+    enough splits, the normal case at scale, are left alone and cost no
+    shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores, F.xxhash64(*[F.col(c) for c in df.columns]))
+    return df.repartition(cores, F.xxhash64(F.monotonically_increasing_id()))
 
 
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:

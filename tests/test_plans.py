@@ -21,7 +21,7 @@ def test_performance_table_shuffles_twice(spark, data_root):
     """One scan of the events, one shuffle per aggregation level, no join."""
     folder = os.path.join(data_root, "sf0.001")
     text = _plan(queries.monthly_smartphone_brand_performance(spark, folder))
-    spread = text.count("Exchange hashpartitioning(xxhash64")  # few input splits are spread over the cores
+    spread = text.count("REPARTITION_BY_NUM")  # few input splits are spread over the cores
     assert text.count("Exchange hashpartitioning") - spread == 2
     assert "Join" not in text
     assert text.count("FileScan parquet") == 2  # the two raw feeds, each read once
