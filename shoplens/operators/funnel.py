@@ -324,3 +324,19 @@ def split_segmentation(combined: DataFrame, name: str, dims: Sequence[str], peri
     """One segmentation's performance table out of ``multi_segment_performance``."""
     rates = EVENT_RATE_COLUMNS if event_rates else []
     return combined.filter(F.col("segmentation") == name).select(period, *dims, *PERFORMANCE_COLUMNS, *rates)
+
+
+def hourly_activity(events: DataFrame) -> DataFrame:
+    """Events, views, carts, purchases and exact purchase revenue per day and hour."""
+    is_p = F.col("event_type") == PURCHASE
+    agg = events.groupBy("event_day", "event_hour").agg(
+        F.count(F.lit(1)).alias("total_events"),
+        F.count_if(F.col("event_type") == VIEW).alias("view_events"),
+        F.count_if(F.col("event_type") == CART).alias("cart_events"),
+        F.count_if(is_p).alias("purchase_events"),
+        F.sum(F.when(is_p, exact_money("price"))).alias("revenue_exact"),
+    )
+    return agg.select(
+        "event_day", "event_hour", "total_events", "view_events", "cart_events", "purchase_events",
+        money_to_double(F.coalesce(F.col("revenue_exact"), F.lit(0).cast("decimal(18,4)"))).alias("purchase_revenue"),
+    )

@@ -176,6 +176,11 @@ def conversion_declines_brand_price_band(spark: SparkSession, data_dir: str) ->
 # ---------------------------------------------------------------- reports
 
 
+def hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events, views, carts, purchases and revenue per day and hour of both feeds (batch backfill)."""
+    return funnel.hourly_activity(clean_events_of(spark, data_dir))
+
+
 def kpi_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-by-month overview of the headline KPIs and session rates."""
     return reports.kpi_overview(monthly_kpis(spark, data_dir))

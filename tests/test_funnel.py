@@ -126,3 +126,18 @@ def test_matches_a_brute_force_funnel(spark):
             strict += bool(ok)
         if r["active_sessions"]:
             assert r["strict_funnel_complete_sessions"] == strict
+
+
+def test_one_scan_build_equals_separate_marts(spark, data_root):
+    """All performance marts from one fanned-out aggregation equal the marts built one by one."""
+    import os
+
+    from shoplens.plans.inputs import clean_events_of
+    from tests.compare import spark_rows
+
+    events = clean_events_of(spark, os.path.join(data_root, "odd"))
+    combined = marts.performance_marts(events)
+    for name, build in marts.PERFORMANCE_MARTS.items():
+        single = build(events)
+        assert combined[name].columns == single.columns, name
+        assert spark_rows(combined[name]) == spark_rows(single), name
