@@ -34,23 +34,21 @@ def _norm(v):
     return v
 
 
-def _key(row):
-    return tuple((v is None, "" if v is None else str(type(v)), v if v is not None else 0) for v in row)
-
-
 def normalized_rows(rows) -> list[tuple]:
+    """Rows with floats rounded to 6 places (and -0.0 as 0.0), sorted, NULLs comparable."""
     out = [tuple(_norm(v) for v in r) for r in rows]
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
 def spark_rows(df) -> list[tuple]:
+    """Normalized rows of a Spark DataFrame."""
     return normalized_rows(tuple(r) for r in df.collect())
 
 
 def duck_rows(con, sql: str, columns: list[str]) -> list[tuple]:
-    rel = con.sql(sql)
+    """Rows of a DuckDB statement, its columns picked in ``columns`` order."""
     cols = ", ".join(f'"{c}"' for c in columns)
-    return normalized_rows(con.sql(f"SELECT {cols} FROM ({sql})").fetchall() if rel else [])
+    return normalized_rows(con.sql(f"SELECT {cols} FROM ({sql})").fetchall())
 
 
 def diff(left: list[tuple], right: list[tuple], limit: int = 5) -> str:
