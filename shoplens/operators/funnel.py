@@ -134,7 +134,7 @@ def event_conversion_rates() -> dict[str, Column]:
     }
 
 
-def _grain_rows(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+def grain_rows(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each event once per grain, carrying only the fields that grain needs.
 
     The user grain carries the event type and price (event counts, revenue,
@@ -193,7 +193,7 @@ def member_partials(
         "product_id",
         "price",
     )
-    tagged = _grain_rows(projected, keys)
+    tagged = grain_rows(projected, keys)
     is_purchase = F.col("etype") == PURCHASE
 
     def first(event_type: str) -> Column:

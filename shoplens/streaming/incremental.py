@@ -1,0 +1,164 @@
+"""Incremental monthly KPIs: per-member state, per-month deltas.
+
+Each clean event is emitted once per grain (its user, its product and its
+session) exactly as in the batch performance table.  Spark's state store
+keeps, per (month, grain, member), the member's first view, cart and
+purchase time and whether it bought.  For every member a micro-batch
+touches, the state update emits the *change* it makes to the month's
+counters: events and revenue of the batch, 1 for a member seen for the first
+time, and the difference between the member's funnel outcomes after and
+before the batch (a late, earlier view can turn a "cart after view" from 1
+into 0).  Summing all deltas of a month gives exactly the batch definition,
+and each micro-batch costs work in proportion to its own rows.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+from decimal import Decimal
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from shoplens.functions.numeric import exact_mean, money_to_double
+from shoplens.operators.funnel import (
+    ACTIVITY_COLUMNS,
+    FUNNEL_COUNT_COLUMNS,
+    event_conversion_rates,
+    grain_rows,
+    session_conversion_rates,
+)
+
+USER, PRODUCT, SESSION = 0, 1, 2
+
+STATE_SCHEMA = T.StructType([
+    T.StructField("v", T.TimestampNTZType()),
+    T.StructField("c", T.TimestampNTZType()),
+    T.StructField("p", T.TimestampNTZType()),
+    T.StructField("bought", T.BooleanType()),
+])
+
+COUNTERS = [
+    "total_events", "view_events", "cart_events", "purchase_events", "active_users", "active_sessions",
+    "active_products", "purchasing_users", "priced_purchases", *FUNNEL_COUNT_COLUMNS,
+]
+DELTA_SCHEMA = T.StructType(
+    [T.StructField("event_month", T.StringType())]
+    + [T.StructField(c, T.LongType()) for c in COUNTERS]
+    + [T.StructField("revenue_exact", T.DecimalType(18, 4))]
+)
+
+
+def _known(x) -> bool:
+    return x is not None and not pd.isna(x)
+
+
+def _flags(v, c, p) -> tuple[int, int, int, int, int]:
+    """The five funnel outcomes of first view, cart and purchase times."""
+    kv, kc, kp = _known(v), _known(c), _known(p)
+    cart_after_view = kv and kc and c >= v
+    purchase_after_cart = kc and kp and p >= c
+    return (int(kv), int(cart_after_view), int(kv and kp and p >= v), int(purchase_after_cart),
+            int(cart_after_view and purchase_after_cart))
+
+
+def _earliest(current, times: np.ndarray):
+    """The earlier of ``current`` and the earliest of ``times`` (NaT ignored)."""
+    times = times[~np.isnat(times)]
+    if times.size == 0:
+        return current
+    first = pd.Timestamp(times.min()).to_pydatetime()
+    return first if not _known(current) or first < current else current
+
+
+def update_member(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Fold one member's new events into its state and emit the month's counter changes.
+
+    Only the work its grain needs is done: event counts and revenue for a
+    user, existence for a product, first-step times for a session.
+    """
+    month, grain, member_id, member_key = key
+    old = state.get if state.exists else None
+    v, c, p, bought = old if old is not None else (None, None, None, False)
+    delta = dict.fromkeys(COUNTERS, 0)
+    revenue = Decimal(0)
+    new_member = int(old is None)
+    if grain == USER:
+        for pdf in batches:
+            etype = pdf["etype"].to_numpy(dtype=object)
+            is_p = etype == "purchase"
+            delta["total_events"] += len(etype)
+            delta["view_events"] += int((etype == "view").sum())
+            delta["cart_events"] += int((etype == "cart").sum())
+            delta["purchase_events"] += int(is_p.sum())
+            if is_p.any():
+                bought = True
+                prices = pdf["price_exact"].to_numpy(dtype=object)[is_p]
+                known = [x for x in prices if x is not None and not pd.isna(x)]
+                delta["priced_purchases"] += len(known)
+                revenue += sum(known, Decimal(0))
+        if _known(member_id):
+            delta["active_users"] = new_member
+            delta["purchasing_users"] = int(bought) - int(bool(old[3]) if old is not None else False)
+    elif grain == PRODUCT:
+        for _ in batches:
+            pass
+        if _known(member_id):
+            delta["active_products"] = new_member
+    else:
+        for pdf in batches:
+            etype = pdf["etype"].to_numpy(dtype=object)
+            ts = pdf["ts"].to_numpy(dtype="datetime64[us]")
+            v = _earliest(v, ts[etype == "view"])
+            c = _earliest(c, ts[etype == "cart"])
+            p = _earliest(p, ts[etype == "purchase"])
+        if member_key is not None:
+            delta["active_sessions"] = new_member
+            before = _flags(*old[:3]) if old is not None else (0, 0, 0, 0, 0)
+            for name, after, was in zip(FUNNEL_COUNT_COLUMNS, _flags(v, c, p), before):
+                delta[name] = after - was
+    state.update((v, c, p, bought))
+    yield pd.DataFrame({"event_month": [month], **{k: [x] for k, x in delta.items()}, "revenue_exact": [revenue]})
+
+
+def member_deltas(clean: DataFrame) -> DataFrame:
+    """Streaming per-member counter changes of clean events (stateful).
+
+    The state-update function is shipped to the Python workers by value, so
+    the job runs on executors where this package is not installed.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    members = grain_rows(clean.select("event_month", "event_ts", "event_type", "user_id", "user_session",
+                                      "product_id", "price"), ["event_month"])
+    return members.groupBy("event_month", "grain", "member_id", "member_key").applyInPandasWithState(
+        update_member, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def sum_deltas(deltas: DataFrame) -> DataFrame:
+    """Add up counter changes per month."""
+    return deltas.groupBy("event_month").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in COUNTERS],
+        F.sum("revenue_exact").alias("revenue_exact"),
+    )
+
+
+def kpis_from_counters(counters: DataFrame) -> DataFrame:
+    """The monthly KPI table from summed counters (same columns as the batch table)."""
+    has_sessions = F.col("active_sessions") > 0
+    out = counters.select(
+        "event_month",
+        *[F.col(c) for c in ACTIVITY_COLUMNS[:8]],
+        money_to_double(F.coalesce(F.col("revenue_exact"), F.lit(0).cast("decimal(18,4)"))).alias("purchase_revenue"),
+        exact_mean("revenue_exact", "priced_purchases").alias("avg_purchase_price"),
+        *[F.when(has_sessions, F.col(c)).alias(c) for c in FUNNEL_COUNT_COLUMNS],
+    )
+    rates = {**session_conversion_rates(), **event_conversion_rates()}
+    return out.select("*", *[expr.alias(name) for name, expr in rates.items()])
+
