@@ -73,3 +73,25 @@ def price_band_dims() -> dict[str, Column]:
 def brand_price_band_dims() -> dict[str, Column]:
     """Brand and price band."""
     return {**brand_dims(), **price_band_dims()}
+
+
+def slice_events(
+    events: DataFrame,
+    category_l1: str | None = None,
+    category_l2: str | None = None,
+    brand: str | None = None,
+    price_band: str | None = None,
+) -> DataFrame:
+    """Events of one dashboard slicer selection; ``None`` leaves a slicer open.
+
+    Values compare with the segment keys of the marts, so ``'unknown'``
+    selects missing categories or brands and ``'unspecified'`` a missing
+    subcategory.
+    """
+    cond = F.lit(True)
+    keys = {**subcategory_dims(), **brand_dims(), **price_band_dims()}
+    for name, value in (("category_l1", category_l1), ("category_l2", category_l2), ("brand", brand),
+                        ("price_band", price_band)):
+        if value is not None:
+            cond = cond & (keys[name] == value)
+    return events.filter(cond)

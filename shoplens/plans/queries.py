@@ -248,6 +248,12 @@ def opportunity_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.opportunity_matrix(smartphone_brand_price_band_mom_diagnostics(spark, data_dir))
 
 
+def conversion_change_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smartphone brands by price bands, holding each segment's cart-to-purchase rate change."""
+    return reports.opportunity_matrix(smartphone_brand_price_band_mom_diagnostics(spark, data_dir),
+                                      "cart_to_purchase_rate_change_pp")
+
+
 def growth_driver_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest revenue-growth contributor at each drill-down level.
 

@@ -39,3 +39,21 @@ def test_smartphone_scope(spark, code, inside):
     df = spark.createDataFrame([(code,)], "category_code string")
     assert df.filter(smartphone_scope()).count() == (1 if inside else 0)
     assert df.filter(~F.coalesce(smartphone_scope(), F.lit(False))).count() == (0 if inside else 1)
+
+
+def test_slicer_selection(spark):
+    from shoplens.operators.stage import slice_events
+    from tests.rows import clean_rows
+
+    events = clean_rows(spark, [
+        dict(category_code="electronics.smartphone", brand="a", price=300.0),
+        dict(category_code="electronics.smartphone", brand=None, price=300.0),
+        dict(category_code="toys", brand="a", price=5.0),
+        dict(category_code=None, brand="b", price=5.0),
+    ])
+    assert slice_events(events, category_l1="electronics", brand="a").count() == 1
+    assert slice_events(events, brand="unknown").count() == 1
+    assert slice_events(events, category_l2="unspecified").count() == 1
+    assert slice_events(events, category_l1="unknown").count() == 1
+    assert slice_events(events, price_band="$250-$499").count() == 2
+    assert slice_events(events).count() == 4
