@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.numeric import pct, r2
 from shoplens.operators.compare import Periods, exact_total
+from shoplens.session import materialized
 
 HEADLINE_METRICS = (
     "total_events",
@@ -82,6 +83,7 @@ def growth_concentration(diag: DataFrame, keys: Sequence[str], top_n: int, basis
     """
     if basis not in ("positive", "net"):
         raise ValueError("basis must be 'positive' or 'net'")
+    diag = materialized(diag)
     order = [F.col("revenue_delta").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in keys]]
     top = diag.orderBy(*order).limit(top_n)
     delta = F.col("revenue_delta")
@@ -213,8 +215,11 @@ def consecutive_month_growth(kpis: DataFrame) -> DataFrame:
     """Change of revenue, purchases, users and conversion between consecutive months.
 
     Each month is joined to its previous calendar month (an equi-join on the
-    derived key), so a gap in the history yields no row.
+    derived key), so a gap in the history yields no row.  The monthly table
+    (one row per month) is checkpointed first so that both sides of the join
+    read it instead of recomputing it.
     """
+    kpis = materialized(kpis)
     cur = kpis.select(
         "event_month", previous_month(F.col("event_month")).alias("prev_month"),
         "purchase_revenue", "purchase_events", "active_users", "session_cart_to_purchase_rate_pct",

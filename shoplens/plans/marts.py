@@ -4,9 +4,9 @@ Performance marts take clean events; comparison marts take the performance
 mart they compare.  Each is a preset of ``segment_performance`` or
 ``compare_periods`` with its own segmentation and scope.
 
-A comparison is small (one row per segment) but is read several times: by
-its share columns and by the reports built on it.  It is therefore computed
-once and checkpointed before anything else reads it.
+A comparison with share columns is read several times (by each share's
+total and by the rows themselves), so it is computed once and checkpointed
+first; it is small, one row per segment.
 """
 
 from __future__ import annotations
@@ -77,8 +77,8 @@ def monthly_smartphone_brand_price_band_performance(events: DataFrame) -> DataFr
 
 
 def category_mom_diagnostics(perf: DataFrame, periods: Periods = PERIODS) -> DataFrame:
-    """Category comparison of two months (core block)."""
-    return materialized(compare_periods(perf, CATEGORY_KEYS, periods))
+    """Category comparison of two months (core block; no shares, so left lazy)."""
+    return compare_periods(perf, CATEGORY_KEYS, periods)
 
 
 def electronics_subcategory_mom_diagnostics(perf: DataFrame, periods: Periods = PERIODS) -> DataFrame:
