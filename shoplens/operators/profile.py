@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.numeric import exact_mean, exact_money, pct
+from shoplens.operators.estimates import estimated_distinct
 
 # Fields whose cardinality and frequent values are worth profiling, when a
 # feed has them.
@@ -43,15 +44,15 @@ def event_type_distribution(events: DataFrame) -> DataFrame:
     ).orderBy("event_month", F.desc("event_count"), "event_type")
 
 
-def dataset_overview(events: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+def dataset_overview(events: DataFrame, approximate: bool = False) -> DataFrame:
     """Row count, time range and distinct users, sessions, products, categories and brands.
 
-    With ``approximate`` the distinct counts are HyperLogLog++ estimates with
-    relative standard deviation ``rsd``; they need one pass and no shuffle of
-    the values themselves.
+    With ``approximate`` the distinct counts are HyperLogLog estimates
+    (``estimates.estimated_distinct``); they need one pass and shuffle only
+    sketches, not the values themselves.
     """
     def distinct(c: str) -> Column:
-        return F.approx_count_distinct(c, rsd) if approximate else F.count_distinct(c)
+        return estimated_distinct(F.col(c)) if approximate else F.count_distinct(c)
 
     return events.agg(
         F.count(F.lit(1)).alias("total_rows"),
