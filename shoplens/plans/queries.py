@@ -1,9 +1,11 @@
 """Every named table of the library as a function of (spark, data folder).
 
 Each function reads the tables it needs from ``data_dir`` (see
-``shoplens.plans.inputs``), composes operators and returns a lazy
-DataFrame.  Jobs that store data (the clean store, marts, exports) write
-under a fresh run folder inside the shared folder named by
+``shoplens.plans.inputs``), composes operators and returns a DataFrame.
+Most stay lazy; small intermediate tables that are read more than once
+(comparisons with shares, the one-scan mart set) are checkpointed when the
+function is called.  Jobs that store data (the clean store, marts, exports,
+streams) write under a fresh run folder inside the shared folder named by
 ``spark.checkpoint.dir`` and return what they stored, read back.
 """
 
