@@ -5,9 +5,8 @@ Each ranking orders the segments, breaks ties by the segment keys (ascending,
 NULLs last) so that results are repeatable, keeps the first ``k`` rows and
 numbers them from 1.  The top-k is a ``TakeOrderedAndProject``: every task
 keeps its own best ``k`` rows, so only ``k`` rows per task reach the final
-merge.  Numbering happens after the limit, over at most ``k`` rows.  With
-``k=None`` every segment is ranked; use that only for tables whose size is
-bounded by the number of segments, as the comparison tables are.
+merge.  Numbering happens after the limit, over at most ``k`` rows, so no
+step ever sorts a whole table in one task.
 """
 
 from __future__ import annotations
@@ -23,22 +22,21 @@ def ranked(
     order: Sequence[Column],
     keys: Sequence[str],
     columns: Sequence[str],
-    k: int | None,
+    k: int,
 ) -> DataFrame:
     """Rows of ``df`` in ``order`` (ties by ``keys``), the first ``k``, with a ``rank``."""
     sort = [*order, *[F.col(c).asc_nulls_last() for c in keys]]
-    top = df.orderBy(*sort).limit(k) if k is not None else df
-    numbered = top.select(F.row_number().over(Window.orderBy(*sort)).cast("int").alias("rank"), *columns)
-    return numbered
+    top = df.orderBy(*sort).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*sort)).cast("int").alias("rank"), *columns)
 
 
-def revenue_leaders(diag: DataFrame, keys: Sequence[str], columns: Sequence[str], k: int | None,
+def revenue_leaders(diag: DataFrame, keys: Sequence[str], columns: Sequence[str], k: int,
                     current_prefix: str = "nov_") -> DataFrame:
     """Segments by current-period revenue, highest first."""
     return ranked(diag, [F.col(current_prefix + "purchase_revenue").desc_nulls_last()], keys, columns, k)
 
 
-def growth_contributors(diag: DataFrame, keys: Sequence[str], columns: Sequence[str], k: int | None) -> DataFrame:
+def growth_contributors(diag: DataFrame, keys: Sequence[str], columns: Sequence[str], k: int) -> DataFrame:
     """Segments by revenue change, largest gain first; losses stay in the order."""
     return ranked(diag, [F.col("revenue_delta").desc_nulls_last()], keys, columns, k)
 
@@ -52,7 +50,7 @@ def well_supported(diag: DataFrame, min_carts: int, base_prefix: str = "oct_", c
     )
 
 
-def conversion_declines(diag: DataFrame, keys: Sequence[str], columns: Sequence[str], k: int | None,
+def conversion_declines(diag: DataFrame, keys: Sequence[str], columns: Sequence[str], k: int,
                         min_carts: int = 1000) -> DataFrame:
     """Well-supported segments by cart-to-purchase rate change, largest decline first."""
     return ranked(well_supported(diag, min_carts), [F.col("cart_to_purchase_rate_change_pp").asc_nulls_last()],

@@ -57,7 +57,7 @@ def test_cart_support_filter(spark):
         ("2019-10", "enough", 1.0, 1000, 10.0), ("2019-11", "enough", 1.0, 1000, 5.0),
         ("2019-10", "short", 1.0, 999, 10.0), ("2019-11", "short", 1.0, 1000, 5.0),
     ]), ["seg"])
-    got = conversion_declines(diag, ["seg"], ["seg", "cart_to_purchase_rate_change_pp"], None, 1000).collect()
+    got = conversion_declines(diag, ["seg"], ["seg", "cart_to_purchase_rate_change_pp"], 10, 1000).collect()
     assert [(r["rank"], r.seg) for r in got] == [(1, "enough")]
 
 
