@@ -159,22 +159,27 @@ def top_values(
     """The ``k`` most frequent values of each profiled field, NULL included.
 
     Text fields are always profiled; other fields only when they have at most
-    ``max_distinct`` distinct non-null values, which is read off the same
-    per-(field, value) counts.  Values are counted in one shuffle.  The top ``k`` per field is taken in two
+    ``max_distinct`` distinct non-null values.  Non-text fields are first
+    screened with distinct-count sketches (``_few_valued``), so a field with
+    millions of ids is never counted value by value; the survivors are then
+    checked exactly on the same per-(field, value) counts.  Values are
+    counted in one shuffle.  The top ``k`` per field is taken in two
     steps so that no task has to sort all values of a high-cardinality field:
     first within each (field, hash bucket of the value), then among the
     ``k * buckets`` survivors of each field.  The global top ``k`` is always
     among the survivors, so the result is exact.
     """
-    fields = [c for c in candidates if c in df.columns]
-    if not fields:
+    present = [c for c in candidates if c in df.columns]
+    if not present:
         raise ValueError("no field to profile")
-    text = [c for c, t in df.dtypes if c in fields and t == "string"]
+    text = [c for c, t in df.dtypes if c in present and t == "string"]
+    fields = text + _few_valued(df, [c for c in present if c not in text], max_distinct)
     long = df.select(*[F.col(c).cast("string").alias(c) for c in fields]).unpivot(
         [], fields, "column_name", "value"
     )
     all_counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("row_count"))
-    # Distinct non-null values per field = its non-null (field, value) groups.
+    # Exact check of the screened non-text fields: distinct non-null values
+    # per field = its non-null (field, value) groups.
     eligible = (
         all_counts.groupBy("column_name")
         .agg(F.count("value").alias("_distinct"))
@@ -193,6 +198,21 @@ def top_values(
     )
 
 
+def _few_valued(df: DataFrame, fields: list[str], max_distinct: int) -> list[str]:
+    """Fields that may have at most ``max_distinct`` distinct values.
+
+    One pass of HyperLogLog sketches, which shuffles only sketches.  While a
+    sketch holds few values it keeps them as exact hash coupons, so its
+    estimate never exceeds the true number of distinct values there; a field
+    estimated above five times the limit certainly exceeds it.  The result
+    is a one-row aggregate read on the driver.
+    """
+    if not fields:
+        return []
+    estimates = df.agg(*[estimated_distinct(F.col(c)).alias(c) for c in fields]).first()
+    return [c for c in fields if estimates[c] <= 5 * max_distinct]
+
+
 def sample_rows(df: DataFrame, n: int = 5) -> DataFrame:
     """``n`` rows chosen repeatably: the first ``n`` in the order of all columns.
 
