@@ -31,3 +31,18 @@ def test_comparison_aligns_periods_without_a_join(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     text = _plan(queries.category_mom_diagnostics(spark, folder))
     assert "Join" not in text
+
+
+def test_few_splits_are_spread_and_many_are_left_alone(spark):
+    from pyspark.sql import functions as F
+
+    from shoplens.sources.raw import spread_few_splits
+
+    cores = spark.sparkContext.defaultParallelism
+    # A block of identical rows, as a feed with re-sent events would have.
+    one = spark.createDataFrame([("same", 1)] * 400, "a string, b int").coalesce(1)
+    spread = spread_few_splits(one)
+    sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    assert spread.rdd.getNumPartitions() == cores and len(sizes) == cores and max(sizes) < 400 / cores * 2
+    many = spark.range(0, 100, 1, cores * 2)
+    assert spread_few_splits(many) is many
