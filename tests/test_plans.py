@@ -46,3 +46,15 @@ def test_few_splits_are_spread_and_many_are_left_alone(spark):
     assert spread.rdd.getNumPartitions() == cores and len(sizes) == cores and max(sizes) < 400 / cores * 2
     many = spark.range(0, 100, 1, cores * 2)
     assert spread_few_splits(many) is many
+
+
+def test_materialized_cuts_the_lineage(spark, data_root):
+    from shoplens.plans import marts
+    from shoplens.plans.inputs import clean_events_of
+    from shoplens.session import materialized
+
+    perf = marts.monthly_category_performance(clean_events_of(spark, os.path.join(data_root, "sf0.001")))
+    saved = materialized(perf)
+    assert "FileScan parquet" in _plan(perf)
+    assert "FileScan parquet" not in _plan(saved)
+    assert sorted(map(tuple, saved.collect())) == sorted(map(tuple, perf.collect()))
