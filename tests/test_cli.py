@@ -27,3 +27,25 @@ def test_prepare_and_marts_from_the_command_line(spark, scratch, data_root):
     assert cli.main(["marts", "--store", f"{scratch}/store", "--marts", f"{scratch}/marts"]) == 0
     assert cli.main(["export", "--marts", f"{scratch}/marts", "--out", f"{scratch}/exports"]) == 0
     assert os.path.exists(f"{scratch}/exports/monthly_kpis.csv")
+
+
+def test_refresh_from_the_command_line(spark, scratch, data_root):
+    import os
+
+    from shoplens.sources.store import read_clean_events
+
+    folder = os.path.join(data_root, "sf0.001")
+    main = os.path.join(folder, "shop_events.parquet")
+    second = os.path.join(folder, "event_redelivery.parquet")
+    store = f"{scratch}/store"
+    assert cli.main(["prepare", "--raw", main, "--store", store]) == 0
+    before = read_clean_events(spark, store).filter("event_month <> '2019-11'").count()
+    assert cli.main(["refresh", "--raw", second, "--store", store, "--months", "2019-11"]) == 0
+    after = read_clean_events(spark, store)
+    from shoplens.operators.clean import clean_events
+    from shoplens.sources.raw import read_raw_events
+
+    delivered = clean_events(read_raw_events(spark, [second]))
+    strays = delivered.filter("event_month <> '2019-11'").count()
+    assert after.filter("event_month <> '2019-11'").count() == before + strays
+    assert after.filter("event_month = '2019-11'").count() == delivered.filter("event_month = '2019-11'").count()
