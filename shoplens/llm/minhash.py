@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.window import Window
 
 from shoplens.llm.components import connected_components
+from shoplens.llm.prefilter import mostly_listed
 from shoplens.llm.staging import Staging
 from shoplens.llm.words import jaccard, mix, shingle_sets
 
@@ -206,19 +207,24 @@ def near_duplicates(
     candidates = staging.save(_candidates(described), "candidates")
     groups = _Groups(staging)
 
-    texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("node"), "text")
-    leaders = texts.select(F.col("node").alias("leader"), F.col("text").alias("leader_text"))
+    texts = documents.select(F.col("doc_id").alias("node"), "text")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(texts, "node").join(leaders, "leader").select("node", "leader", "text", "leader_text")
+        pairs = staging.save(pairs, "pairs")
+        leaders = pairs.select(F.col("leader").alias("node"))
+        leaders = mostly_listed(texts, "node", leaders).toDF("leader", "leader_text")
+        both = pairs.join(mostly_listed(texts, "node", pairs), "node").join(leaders, "leader")
+        both = both.select("node", "leader", "text", "leader_text")
         return both.mapInArrow(_confirm(words, percent), "node long, other long")
 
     # Most copies reach their group through one leader; only then are the other pairs worth their texts.
     groups.add(confirmed(candidates.groupBy("node").agg(F.min("leader").alias("leader"))))
     apart = groups.label(groups.label(candidates, "node", "a"), "leader", "b").where("a <> b")
     groups.add(confirmed(apart.select("node", "leader")))
-    blocks = _open_blocks(candidates, groups).join(texts, "node")
-    groups.add(blocks.groupBy("cluster", "rows", "columns").applyInPandas(_links_in_block(words, percent), "node long, other long"))
+    blocks = staging.save(_open_blocks(candidates, groups), "blocks")
+    blocks = blocks.join(mostly_listed(texts, "node", blocks), "node")
+    links = blocks.groupBy("cluster", "rows", "columns").applyInPandas(_links_in_block(words, percent), "node long, other long")
+    groups.add(links)
 
     same = described.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first"))
     named = groups.label(described.drop("bands").join(same, "set_key", "left").withColumn("first", F.coalesce("first", "doc_id")), "first", "component_id")
