@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplens.llm.language import identify_languages
 from shoplens.llm.minhash import near_duplicates
+from shoplens.llm.quality import passes, quality_ledger
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,3 +16,17 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies of every document, by sets of two-word shingles."""
     return near_duplicates(_table(spark, folder, "documents"), words=2)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Measurements of every document, the rules it fails, and whether it is kept."""
+    ledger = quality_ledger(_table(spark, folder, "documents"))
+    return ledger.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        (~passes("base")).alias("base_failed"), passes("v1").alias("kept"), "failures",
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the labelled ones that aren't held out."""
+    return identify_languages(_table(spark, folder, "documents"))
