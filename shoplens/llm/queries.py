@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shoplens.llm.language import identify_languages
 from shoplens.llm.minhash import near_duplicates
+from shoplens.llm.packing import pack
 from shoplens.llm.quality import passes, quality_ledger
+from shoplens.llm.tokens import token_pieces
+
+#: Byte-level BPE vocabulary in the folder of public tokenizers, and the id that ends a document.
+TOKENIZER, END_ID = "byte_bpe_50k.json", 2
+
+
+def _tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,3 +41,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from the labelled ones that aren't held out."""
     return identify_languages(_table(spark, folder, "documents"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 1024 token ids."""
+    pieces = token_pieces(_table(spark, folder, "documents"), _tokenizer_file(), END_ID)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
