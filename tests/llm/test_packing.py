@@ -36,10 +36,10 @@ def test_encoder_gives_the_tokenizers_own_ids():
     plain = Tokenizer.from_file(TOKENIZER)
     rng = random.Random(8)
     parts = [" ", " a", "it's", " we'll", "  ", "\n\n", "\t", "\x0b", "\x1c", "\x1f", "\x85", "\xa0", "　", "​", "é", "ß", "١٢", "½", "漢字", "👩‍🔬", "á", "<|endoftext|>", "1234", "...", "'S", " '", " ", "﻿", "\0"]
-    texts = ["", " ", "<|endoftext|>", *parts]
+    texts = ["", " ", "<|endoftext|>", "ab" * 40_000, *parts]
     texts += ["".join(rng.choice(parts) for _ in range(rng.randrange(1, 12))) for _ in range(3000)]
     texts += ["".join(chr(c) for c in range(a, a + 64) if not 0xD800 <= c < 0xE000) for a in range(0, 0x20000, 64)]
-    assert encoder.by_part
+    assert encoder.fast
     for text in texts:
         assert ids_of(encoder.encode(text)) == plain.encode(text, add_special_tokens=False).ids, ascii(text)
 
