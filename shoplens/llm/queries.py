@@ -11,6 +11,7 @@ from shoplens.llm.minhash import near_duplicates
 from shoplens.llm.packing import pack
 from shoplens.llm.quality import passes, quality_ledger
 from shoplens.llm.tokens import token_pieces
+from shoplens.llm.winnowing import edited_fingerprints
 
 #: Byte-level BPE vocabulary in the folder of public tokenizers, and the id that ends a document.
 TOKENIZER, END_ID = "byte_bpe_50k.json", 2
@@ -47,3 +48,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every piece of every document in sequences of 1024 token ids."""
     pieces = token_pieces(_table(spark, folder, "documents"), _tokenizer_file(), END_ID)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Winnowed fingerprints of every document and of an edited copy, with their likeness."""
+    return edited_fingerprints(_table(spark, folder, "documents"))
