@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from shoplens.llm.language import identify_languages
 from shoplens.llm.minhash import near_duplicates
 from shoplens.llm.packing import pack
+from shoplens.llm.personal_data import KINDS, find_personal_data
 from shoplens.llm.quality import passes, quality_ledger
 from shoplens.llm.tokens import token_pieces
 from shoplens.llm.winnowing import edited_fingerprints
@@ -53,3 +54,15 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Winnowed fingerprints of every document and of an edited copy, with their likeness."""
     return edited_fingerprints(_table(spark, folder, "documents"))
+
+
+def _listed(spans: str) -> Column:
+    """Spans as kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of what the rules find, and all spans."""
+    found = find_personal_data(_table(spark, folder, "documents"))
+    counts = [F.size(F.filter("rule_spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(_listed("rule_spans"), 256).alias("base_sha256"), _listed("spans").alias("spans"))
