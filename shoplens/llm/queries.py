@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from shoplens.llm.language import identify_languages
+from shoplens.llm.lines import without_repeated_lines
 from shoplens.llm.minhash import near_duplicates
 from shoplens.llm.packing import pack
 from shoplens.llm.personal_data import KINDS, find_personal_data
@@ -18,7 +19,8 @@ from shoplens.llm.winnowing import edited_fingerprints
 TOKENIZER, END_ID = "byte_bpe_50k.json", 2
 
 
-def _tokenizer_file() -> str:
+def tokenizer_file() -> str:
+    """The vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
@@ -47,7 +49,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every piece of every document in sequences of 1024 token ids."""
-    pieces = token_pieces(_table(spark, folder, "documents"), _tokenizer_file(), END_ID)
+    pieces = token_pieces(_table(spark, folder, "documents"), tokenizer_file(), END_ID)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
@@ -61,8 +63,16 @@ def _listed(spans: str) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _count(kind: str) -> Column:
+    return F.size(F.filter("rule_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts and a digest of what the rules find, and all spans."""
     found = find_personal_data(_table(spark, folder, "documents"))
-    counts = [F.size(F.filter("rule_spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in KINDS]
-    return found.select("doc_id", *counts, F.sha2(_listed("rule_spans"), 256).alias("base_sha256"), _listed("spans").alias("spans"))
+    return found.select("doc_id", *map(_count, KINDS), F.sha2(_listed("rule_spans"), 256).alias("base_sha256"), _listed("spans").alias("spans"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier line, and which lines these were."""
+    return without_repeated_lines(_table(spark, folder, "documents")).select("doc_id", "text", "n_lines", "repeated")
