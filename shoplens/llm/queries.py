@@ -10,6 +10,7 @@ from shoplens.llm.language import identify_languages
 from shoplens.llm.lines import without_repeated_lines
 from shoplens.llm.minhash import near_duplicates
 from shoplens.llm.packing import pack
+from shoplens.llm.pages import extract_text
 from shoplens.llm.personal_data import KINDS, find_personal_data
 from shoplens.llm.quality import passes, quality_ledger
 from shoplens.llm.tokens import token_pieces
@@ -76,3 +77,8 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line, and which lines these were."""
     return without_repeated_lines(_table(spark, folder, "documents")).select("doc_id", "text", "n_lines", "repeated")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_text(_table(spark, folder, "pages"))
