@@ -10,29 +10,30 @@ from shoplens.llm.quality import SPACES
 from shoplens.llm.staging import Staging
 
 #: Words are counted in so many slots; the order by rarity needs no more than their counts.
-SLOTS = 1 << 16
+SLOTS = 1 << 20
 _BREAK = r"[ \t\n\x0B\f\r]+"
-_LOW_BITS = (1 << 48) - 1
 
 
-def _ranks(texts: DataFrame) -> DataFrame:
-    """One row with an array: the rarity of each slot of words, rarest 0, in the top bits of a long."""
-    slot = F.xxhash64("word").bitwiseAND(F.lit(SLOTS - 1)).cast("int")
-    counts = texts.select(F.explode(F.split("text", _BREAK)).alias("word")).groupBy(slot.alias("slot")).count()
-    every = texts.sparkSession.range(SLOTS).select(F.col("id").cast("int").alias("slot"))
-    filled = every.join(counts, "slot", "left").select(F.coalesce("count", F.lit(0)).alias("n"), "slot")
-    ordered = F.sort_array(F.collect_list(F.struct("n", "slot")))
-    placed = filled.agg(F.transform(ordered, lambda s, i: F.struct(s["slot"].alias("slot"), F.shiftleft((i / 2).cast("long"), 48).alias("rank"))).alias("placed"))
-    return placed.select(F.transform(F.sort_array("placed"), lambda s: s["rank"]).alias("ranks"))
+def _line_sets(texts: DataFrame) -> DataFrame:
+    """Every line with the set of its words, as 32-bit hashes."""
+    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    words = F.transform(F.split(F.btrim("content", F.lit(SPACES)), _BREAK), lambda word: F.hash(word))
+    return lines.select(F.struct("doc_id", "line").alias("place"), F.array_distinct(words).alias("words"))
 
 
-def _line_sets(texts: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Every line with the set of its words as numbers, rarest first."""
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    split = F.split(F.btrim("content", F.lit(SPACES)), _BREAK)
-    hashed = lines.select("doc_id", "line", F.transform(split, lambda word: F.xxhash64(word)).alias("hashes"), ranks.scalar().alias("ranks"))
-    ranked = lambda h: F.get("ranks", h.bitwiseAND(F.lit(SLOTS - 1)).cast("int")).bitwiseOR(h.bitwiseAND(F.lit(_LOW_BITS)))
-    return hashed.select("doc_id", "line", F.sort_array(F.array_distinct(F.transform("hashes", ranked))).alias("words"))
+def _rarity(counts: DataFrame) -> DataFrame:
+    """One row with an array: how often the words of each slot occur."""
+    slot = F.col("word").bitwiseAND(F.lit(SLOTS - 1))
+    every = counts.sparkSession.range(SLOTS).select(F.col("id").cast("int").alias("slot"), F.lit(0).cast("long").alias("n"))
+    filled = counts.select(slot.alias("slot"), "n").union(every).groupBy("slot").agg(F.sum("n").alias("n"))
+    ordered = F.sort_array(F.collect_list(F.struct("slot", F.least("n", F.lit(2**31 - 1)).cast("int").alias("n"))))
+    return filled.agg(F.transform(ordered, lambda s: s["n"]).alias("rarity"))
+
+
+def _rarest_first(lines: DataFrame, rarity: DataFrame) -> DataFrame:
+    """``words`` in one order for all lines; the upper half of each number is the rarity of its slot."""
+    ranked = lambda w: F.shiftleft(F.get("rarity", w.bitwiseAND(F.lit(SLOTS - 1))).cast("long"), 32).bitwiseOR(w.cast("long").bitwiseAND(F.lit(2**32 - 1)))
+    return lines.withColumn("rarity", rarity.scalar()).select("place", F.sort_array(F.transform("words", ranked)).alias("words"))
 
 
 def _prefix_length(size: Column, percent: int) -> Column:
@@ -60,26 +61,30 @@ def repeated_lines(documents: DataFrame, percent: int = 80, min_words: int = 4)
     take no part.  Rows that share a doc_id count as one document.
 
     Two similar sets share one of their rarest words, so lines meet by these.
-    Equal sets count once.  Each line meets the first line of its words before
-    all others; only lines that are not similar to that one meet the rest, so
-    a group of near copies isn't compared with itself pair by pair.
+    Words that occur once in the corpus are left out before anything is
+    shuffled.  Equal sets count once.  Each line meets the first line of its
+    words before all others; only lines that are not similar to that one meet
+    the rest, so a group of near copies isn't compared pair by pair.
     """
     staging = Staging(documents, "repeated-lines")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).dropna()
-    ranks = staging.save(_ranks(texts), "ranks")
-    sets = _line_sets(texts, ranks).where(F.size("words") >= min_words)
-    place = F.struct("doc_id", "line")
-    lines = staging.save(
-        sets.select(
-            place.alias("place"), F.size("words").alias("size"), F.xxhash64("words").alias("key"), F.xxhash64("words", F.lit(1)).alias("key2"),
+    lines = staging.save(_line_sets(texts).where(F.size("words") >= min_words), "lines")
+    words = lines.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    words = staging.save(words.where("n > 1"), "words")
+    ranked = _rarest_first(lines, staging.save(_rarity(words), "rarity"))
+    keyed = staging.save(
+        ranked.select(
+            "place", F.size("words").alias("size"), F.xxhash64("words").alias("key"), F.xxhash64("words", F.lit(1)).alias("key2"),
             F.slice("words", 1, _prefix_length(F.size("words"), percent)).alias("prefix"),
         ),
-        "lines",
+        "keyed",
     )
-    firsts = lines.groupBy("key", "key2").agg(F.min("place").alias("place"), F.first("size").alias("size"), F.first("prefix").alias("prefix"))
+    firsts = keyed.groupBy("key", "key2").agg(F.min_by(F.struct("place", "size", "prefix"), "place").alias("line")).select("key", "key2", "line.*")
+    postings = firsts.select("place", "size", F.posexplode("prefix").alias("at", "ranked"))
+    postings = postings.select("place", "size", "at", F.shiftright(F.shiftleft("ranked", 32), 32).cast("int").alias("word"))
     same_word = Window.partitionBy("word")
     postings = staging.save(
-        firsts.select("place", "size", F.posexplode("prefix").alias("at", "word"))
+        mostly_listed(postings, "word", words)
         .withColumn("first", F.min(F.struct("place", "size", "at")).over(same_word))
         .withColumn("lines", F.count("*").over(same_word))
         .where("lines > 1"),
@@ -89,10 +94,8 @@ def repeated_lines(documents: DataFrame, percent: int = 80, min_words: int = 4)
     def similar(pairs: DataFrame) -> DataFrame:
         """Of pairs (place, other), those whose full sets are similar."""
         pairs = staging.save(pairs.distinct(), "pairs")
-        listed = pairs.select("place.doc_id").union(pairs.select("other.doc_id"))
-        words = _line_sets(mostly_listed(texts, "doc_id", listed), ranks).select(place.alias("place"), "words")
-        words = words.join(pairs.select("place").union(pairs.select("other")).distinct(), "place", "left_semi")
-        both = pairs.join(words, "place").join(words.toDF("other", "other_words"), "other")
+        one, other = mostly_listed(lines, "place", pairs), mostly_listed(lines, "place", pairs.select(F.col("other").alias("place")))
+        both = pairs.join(one, "place").join(other.toDF("other", "other_words"), "other")
         shared = F.size(F.array_intersect("words", "other_words"))
         return both.where(100 * shared >= percent * (F.size("words") + F.size("other_words") - shared)).select("place", "other")
 
@@ -107,7 +110,7 @@ def repeated_lines(documents: DataFrame, percent: int = 80, min_words: int = 4)
 
     matches = found.groupBy(F.col("place").alias("first")).agg(F.min("other").alias("match"))
     groups = firsts.select("key", "key2", F.col("place").alias("first")).join(matches, "first", "left")
-    repeated = lines.select("place", "key", "key2").join(groups, ["key", "key2"]).where("match IS NOT NULL OR place <> first")
+    repeated = keyed.select("place", "key", "key2").join(groups, ["key", "key2"]).where("match IS NOT NULL OR place <> first")
     match = F.coalesce("match", "first")
     return repeated.select("place.*", match["doc_id"].alias("match_doc_id"), match["line"].alias("match_line"))
 
