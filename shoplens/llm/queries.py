@@ -11,13 +11,16 @@ from shoplens.llm.lines import without_repeated_lines
 from shoplens.llm.minhash import near_duplicates
 from shoplens.llm.packing import pack
 from shoplens.llm.pages import extract_text
+from shoplens.llm.passages import repeated_passages
 from shoplens.llm.personal_data import KINDS, find_personal_data
 from shoplens.llm.quality import passes, quality_ledger
+from shoplens.llm.sentencepiece import encode_documents
 from shoplens.llm.tokens import token_pieces
 from shoplens.llm.winnowing import edited_fingerprints
 
 #: Byte-level BPE vocabulary in the folder of public tokenizers, and the id that ends a document.
 TOKENIZER, END_ID = "byte_bpe_50k.json", 2
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def tokenizer_file() -> str:
@@ -82,3 +85,15 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return extract_text(_table(spark, folder, "pages"))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document: their number, a digest, and whether both directions are exact."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+    encoded = encode_documents(_table(spark, folder, "documents"), model)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), F.xxhash64("ids").alias("ids_hash"), "same_ids", "same_text")
+
+
+def document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages that also stand in an earlier document."""
+    return repeated_passages(_table(spark, folder, "documents"))
