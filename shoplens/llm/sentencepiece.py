@@ -122,7 +122,7 @@ class PieceEncoder:
 
     If words can be encoded apart, each distinct word is encoded and checked
     once and then remembered.  Texts with other spacing than single spaces
-    between words are always encoded and checked whole.
+    between words, or with the space mark itself, are encoded and checked whole.
     """
 
     def __init__(self, data: bytes, threads: int) -> None:
@@ -143,7 +143,7 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> list[tuple[bytes, bool]]:
         split = [text.split(" ") if self.by_word else [""] for text in texts]
-        odd = [k for k, words in enumerate(split) if "" in words]
+        odd = [k for k, words in enumerate(split) if "" in words or SPACE in texts[k]]
         found = dict(zip(odd, self._whole([texts[k] for k in odd]))) if odd else {}
         if len(self.known) > REMEMBERED:
             self.known.clear()
@@ -157,7 +157,10 @@ class PieceEncoder:
         return [found.get(k) or (b"".join(map(ids_of, words)), self.differing.isdisjoint(words)) for k, words in enumerate(split)]
 
 
-_encoder = functools.cache(PieceEncoder)
+@functools.cache
+def _encoder(data: bytes, threads: int) -> PieceEncoder:
+    """One encoder for all tasks of a worker."""
+    return PieceEncoder(data, threads)
 
 
 def encode_documents(documents: DataFrame, model_file: str, threads: int = 2) -> DataFrame:
