@@ -15,9 +15,9 @@ from shoplens.llm.staging import Staging
 from shoplens.llm.words import jaccard, mix, shingles, word_hashes
 
 #: Words of a paragraph, and words within which one has to begin: a shared run of PARAGRAPH + REACH - 1 words shares one.
-PARAGRAPH, REACH = 24, 24
-#: 5-word shingles tell texts apart so well that few coordinates a band are enough.
-SHINGLE, BANDS, ROWS = 5, 3, 2
+PARAGRAPH, REACH = 20, 30
+#: 5-word shingles tell texts apart so well that one coordinate a band is enough.
+SHINGLE, BANDS, ROWS = 5, 2, 1
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -97,11 +97,11 @@ def _similar(percent: int):
 def repeated_passages(documents: DataFrame, percent: int = 80) -> DataFrame:
     """Passages that also stand in an earlier document, to be removed.
 
-    Paragraphs of 24 words are compared by their sets of 5-word shingles and
+    Paragraphs of 20 words are compared by their sets of 5-word shingles and
     belong together if these are similar to ``percent`` % or more, or if both
     are similar to others of the same group.  The first paragraph of a group,
-    by doc_id and place, stays.  A run of 47 or more words that two documents
-    share is always found; an altered one at the threshold in 95 of 100 cases
+    by doc_id and place, stays.  A run of 49 or more words that two documents
+    share is always found; an altered one at the threshold in 96 of 100 cases
     for each of its paragraphs.
 
     Returns one row for each passage to remove: ``doc_id``, ``start`` and
@@ -121,9 +121,8 @@ def repeated_passages(documents: DataFrame, percent: int = 80) -> DataFrame:
     ends = pairs.select("node").union(pairs.select("other")).distinct()
     listed = mostly_listed(texts, "doc_id", ends.select("node.doc_id"))
     sets = listed.mapInArrow(_paragraph_sets, "doc_id long, start int, shingles binary").select(place.alias("node"), "shingles")
-    one = mostly_listed(sets, "node", pairs)
-    other = mostly_listed(sets, "node", pairs.select(F.col("other").alias("node"))).toDF("other", "other_shingles")
-    both = pairs.join(one, "node").join(other, "other").select("node", "other", "shingles", "other_shingles")
+    sets = staging.save(mostly_listed(sets, "node", ends), "sets")
+    both = pairs.join(sets, "node").join(sets.toDF("other", "other_shingles"), "other").select("node", "other", "shingles", "other_shingles")
     ends_schema = "node struct<doc_id: long, start: int>, other struct<doc_id: long, start: int>"
     groups = connected_components(both.mapInArrow(_similar(percent), ends_schema), staging)
 
