@@ -83,11 +83,14 @@ def repeated_lines(documents: DataFrame, percent: int = 80, min_words: int = 4)
     postings = firsts.select("place", "size", F.posexplode("prefix").alias("at", "ranked"))
     postings = postings.select("place", "size", "at", F.shiftright(F.shiftleft("ranked", 32), 32).cast("int").alias("word"))
     same_word = Window.partitionBy("word")
+    by_size = same_word.orderBy("size")
+    near_size = (100 * F.lag("size").over(by_size) >= percent * F.col("size")) | (100 * F.col("size") >= percent * F.lead("size").over(by_size))
     postings = staging.save(
         mostly_listed(postings, "word", words)
+        .withColumn("near_size", near_size)
         .withColumn("first", F.min(F.struct("place", "size", "at")).over(same_word))
-        .withColumn("lines", F.count("*").over(same_word))
-        .where("lines > 1"),
+        .where("near_size")
+        .drop("near_size"),
         "postings",
     )
 
