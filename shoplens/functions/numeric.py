@@ -35,6 +35,18 @@ def pct(numerator: Column | str, denominator: Column | str) -> Column:
     return r2(ratio)
 
 
+def count_rate(part: Column | str, whole: Column | str) -> Column:
+    """``100 * part / whole`` of two counts, in whole-number arithmetic; NULL when ``whole`` is 0 or NULL.
+
+    A rate that lands on half a hundredth is rounded up, which a division of
+    doubles can miss (201 of 20,000 is 1.005 and gives 1.01).
+    """
+    n, d = _col(part).cast("decimal(20,0)"), _col(whole).cast("decimal(20,0)")
+    doubled = (F.lit(20000).cast("decimal(5,0)") * n + d).cast("decimal(30,0)")
+    hundredths = F.floor(F.try_divide(doubled - F.pmod(doubled, F.nullif(2 * d, F.lit(0))), 2 * d))
+    return hundredths.cast("double") / F.lit(100.0)
+
+
 def exact_money(x: Column | str) -> Column:
     """A price as a fixed-point decimal, ready for an exact ``sum``."""
     return _col(x).cast(MONEY_TYPE)

@@ -35,7 +35,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.numeric import exact_mean, exact_money, money_to_double, pct
+from shoplens.functions.numeric import count_rate, exact_mean, exact_money, money_to_double
 
 VIEW, CART, PURCHASE = "view", "cart", "purchase"
 
@@ -119,18 +119,18 @@ def funnel_counts(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
 def session_conversion_rates() -> dict[str, Column]:
     """Session rates over the funnel counts of the same row."""
     return {
-        "session_view_to_cart_rate_pct": pct("sessions_cart_after_view", "sessions_with_view"),
-        "session_view_to_purchase_rate_pct": pct("sessions_purchase_after_view", "sessions_with_view"),
-        "session_cart_to_purchase_rate_pct": pct("sessions_purchase_after_cart", "sessions_cart_after_view"),
-        "strict_session_funnel_completion_rate_pct": pct("strict_funnel_complete_sessions", "sessions_with_view"),
+        "session_view_to_cart_rate_pct": count_rate("sessions_cart_after_view", "sessions_with_view"),
+        "session_view_to_purchase_rate_pct": count_rate("sessions_purchase_after_view", "sessions_with_view"),
+        "session_cart_to_purchase_rate_pct": count_rate("sessions_purchase_after_cart", "sessions_cart_after_view"),
+        "strict_session_funnel_completion_rate_pct": count_rate("strict_funnel_complete_sessions", "sessions_with_view"),
     }
 
 
 def event_conversion_rates() -> dict[str, Column]:
     """Cart and purchase events over view events."""
     return {
-        "event_view_to_cart_rate_pct": pct("cart_events", "view_events"),
-        "event_view_to_purchase_rate_pct": pct("purchase_events", "view_events"),
+        "event_view_to_cart_rate_pct": count_rate("cart_events", "view_events"),
+        "event_view_to_purchase_rate_pct": count_rate("purchase_events", "view_events"),
     }
 
 

@@ -22,21 +22,21 @@ def ranked(
     order: Sequence[Column],
     keys: Sequence[str],
     columns: Sequence[str],
-    k: int,
+    k: int | None,
 ) -> DataFrame:
-    """Rows of ``df`` in ``order`` (ties by ``keys``), the first ``k``, with a ``rank``."""
+    """Rows of ``df`` in ``order`` (ties by ``keys``), the first ``k`` or all, with a ``rank``."""
     sort = [*order, *[F.col(c).asc_nulls_last() for c in keys]]
-    top = df.orderBy(*sort).limit(k)
+    top = df if k is None else df.orderBy(*sort).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*sort)).cast("int").alias("rank"), *columns)
 
 
-def revenue_leaders(diag: DataFrame, keys: Sequence[str], columns: Sequence[str], k: int,
+def revenue_leaders(diag: DataFrame, keys: Sequence[str], columns: Sequence[str], k: int | None,
                     current_prefix: str = "nov_") -> DataFrame:
     """Segments by current-period revenue, highest first."""
     return ranked(diag, [F.col(current_prefix + "purchase_revenue").desc_nulls_last()], keys, columns, k)
 
 
-def growth_contributors(diag: DataFrame, keys: Sequence[str], columns: Sequence[str], k: int) -> DataFrame:
+def growth_contributors(diag: DataFrame, keys: Sequence[str], columns: Sequence[str], k: int | None) -> DataFrame:
     """Segments by revenue change, largest gain first; losses stay in the order."""
     return ranked(diag, [F.col("revenue_delta").desc_nulls_last()], keys, columns, k)
 
@@ -50,7 +50,7 @@ def well_supported(diag: DataFrame, min_carts: int, base_prefix: str = "oct_", c
     )
 
 
-def conversion_declines(diag: DataFrame, keys: Sequence[str], columns: Sequence[str], k: int,
+def conversion_declines(diag: DataFrame, keys: Sequence[str], columns: Sequence[str], k: int | None,
                         min_carts: int = 1000) -> DataFrame:
     """Well-supported segments by cart-to-purchase rate change, largest decline first."""
     return ranked(well_supported(diag, min_carts), [F.col("cart_to_purchase_rate_change_pp").asc_nulls_last()],

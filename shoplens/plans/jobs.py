@@ -33,7 +33,7 @@ def refresh_clean_months(spark: SparkSession, raw_paths: list[str], store_path:
                          delivered_months: list[str]) -> DataFrame:
     """Merge a raw delivery into an existing clean store, replacing the delivered months."""
     delivered = clean_events(read_raw_events(spark, raw_paths))
-    store.refresh_months(spark, store_path, delivered, delivered_months, store.delivery_id(raw_paths))
+    store.refresh_months(spark, store_path, delivered, delivered_months, store.delivery_id(spark, raw_paths, delivered_months))
     return read_clean_events(spark, store_path)
 
 

@@ -29,15 +29,14 @@ _DECLINE_TAIL = ["oct_cart_to_purchase_rate_pct", "nov_cart_to_purchase_rate_pct
 
 # Per level: keys, k, revenue share column, net growth share column, whether
 # growth contributors show base revenue, and the cart minimum of conversion
-# declines.  Price bands are ranked in full: there are at most as many rows
-# as bands.
+# declines.  Price bands are all ranked.
 LEVELS = {
     "category": dict(keys=CATEGORY_KEYS, k=10, share=None, net_share=None, show_base=True, min_carts=MIN_CARTS),
     "subcategory": dict(keys=SUBCATEGORY_KEYS, k=12, share="nov_electronics_revenue_share_pct", net_share=None,
                         show_base=False, min_carts=MIN_CARTS),
     "brand": dict(keys=BRAND_KEYS, k=12, share="nov_smartphone_revenue_share_pct",
                   net_share="net_smartphone_revenue_growth_share_pct", show_base=False, min_carts=MIN_CARTS),
-    "price_band": dict(keys=PRICE_BAND_KEYS, k=len(PRICE_BAND_LABELS), share="nov_smartphone_revenue_share_pct",
+    "price_band": dict(keys=PRICE_BAND_KEYS, k=None, share="nov_smartphone_revenue_share_pct",
                        net_share="net_smartphone_revenue_growth_share_pct", show_base=False, min_carts=0),
     "brand_price_band": dict(keys=BRAND_PRICE_BAND_KEYS, k=15, share="nov_smartphone_revenue_share_pct",
                              net_share="net_smartphone_revenue_growth_share_pct", show_base=False,

@@ -38,7 +38,7 @@ def export_csv(spark: SparkSession, df: DataFrame, folder: str, name: str, order
         .repartition(1)
         .sortWithinPartitions(*order)
         .write.option("header", True)
-        .option("emptyValue", '""')
+        .options(emptyValue='""', escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         .mode("errorifexists")
         .csv(staging)
     )
@@ -54,9 +54,9 @@ def export_csv(spark: SparkSession, df: DataFrame, folder: str, name: str, order
 
 
 def csv_row_count(spark: SparkSession, path: str, table_name: str) -> DataFrame:
-    """One row: the table name, the file's base name and its data lines (header excluded)."""
+    """One row: the table name, the file's base name and its rows (header excluded; a value may hold line breaks)."""
     return (
-        spark.read.option("header", True).csv(path)
+        spark.read.options(header=True, multiLine=True, escape='"').csv(path)
         .agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
         .select(F.lit(table_name).alias("table_name"), F.lit(files.base_name(path)).alias("file_name"), "rows")
     )

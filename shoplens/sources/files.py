@@ -61,6 +61,12 @@ def list_children(spark: SparkSession, path: str, directories: bool) -> list[str
     return sorted(out)
 
 
+def versions(spark: SparkSession, path: str) -> list[str]:
+    """Path, size and modification time of a file, or of every visible file directly in a folder."""
+    fs, p = _fs_path(spark, path)
+    return sorted(f"{s.getPath()}|{s.getLen()}|{s.getModificationTime()}" for s in fs.listStatus(p) if s.getPath().getName()[0] not in "_.")
+
+
 def base_name(path: str) -> str:
     return path.rstrip("/").rsplit("/", 1)[-1]
 

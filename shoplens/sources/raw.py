@@ -36,17 +36,27 @@ def file_format(path: str, spark: SparkSession | None = None) -> str:
     return SUPPORTED_FORMATS[suffix]
 
 
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The CSV files of a folder, grouped by their header line."""
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for f in files.list_children(spark, path, False):
+        by_header.setdefault(tuple(spark.read.options(header=True, escape='"').csv(f).columns), []).append(f)
+    return list(by_header.values())
+
+
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Read one raw feed (a file or a directory of part files) as delivered.
 
     CSV is read with a header and every column as text (no schema inference:
-    it costs a pass and guesses types); Parquet keeps its stored types.
+    it costs a pass and guesses types); Parquet keeps its stored types.  Files
+    of one folder may differ in the order and number of their columns: they
+    are aligned by name, and a column that a file lacks is NULL for its rows.
     """
-    fmt = file_format(path, spark)
-    reader = spark.read.format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", True).option("escape", '"').option("inferSchema", False)
-    return reader.load(path)
+    if file_format(path, spark) == "parquet":
+        return spark.read.option("mergeSchema", True).parquet(path)
+    groups = _files_by_header(spark, path) if files.is_directory(spark, path) else [path]
+    reader = spark.read.options(header=True, escape='"', inferSchema=False)
+    return reader.csv(groups[0]) if len(groups) == 1 else union_by_name(reader.csv(g) for g in groups)
 
 
 def with_source_file(df: DataFrame, column: str = "source_file") -> DataFrame:
@@ -69,32 +79,29 @@ def align_raw_fields(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def read_raw_events(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
-    """Read every raw feed, tag rows with their file and union them by column name."""
+def read_raw_events(spark: SparkSession, paths: Sequence[str] | str, spread_over: int | None = None) -> DataFrame:
+    """Read every raw feed, tag rows with their file and union them by column name.
+
+    ``spread_over`` deals the rows to so many tasks (see ``spread``); by
+    default they are read split by split.
+    """
     if isinstance(paths, str):
         paths = [paths]
     if not paths:
         raise FileNotFoundError("no raw event files were given")
     frames = [align_raw_fields(with_source_file(read_feed(spark, p))) for p in paths]
-    return spread_few_splits(union_by_name(frames))
+    events = union_by_name(frames)
+    return events if spread_over is None else spread(events, spread_over)
 
 
-def spread_few_splits(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster when the input has fewer splits than cores.
+def spread(df: DataFrame, partitions: int) -> DataFrame:
+    """Spread rows over ``partitions`` tasks by their position in the input.
 
-    A delivery of a few large files that cannot be split (for example one
-    Parquet row group per file) would otherwise clean and pre-aggregate on a
-    handful of tasks.  Rows are then hash-partitioned on their position in
-    the input (split and offset), which spreads even a block of exact
-    repeated rows or a hot user evenly, and is deterministic for file scans,
-    so a lost executor's share is recomputed identically.  Inputs with
-    enough splits, the normal case at scale, are left alone and cost no
-    shuffle.
+    Worth its shuffle for a delivery of a few large files that cannot be
+    split.  Even a block of repeated rows or a hot user is spread evenly, and
+    a lost executor's share is read again identically.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, F.xxhash64(F.monotonically_increasing_id()))
+    return df.repartition(partitions, F.xxhash64(F.monotonically_increasing_id()))
 
 
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
@@ -124,28 +131,16 @@ def source_inventory(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     read) so that a file without rows is listed with 0; row counts come from
     each file's own scan, grouped by ``_metadata.file_name``.
     """
-    listings = []
-    counts = []
+    listed, counted = [], []
     for p in paths:
         file_format(p, spark)
-        listing = (
-            spark.read.format("binaryFile")
-            .load(p)
-            .select(
-                F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"),
-                F.col("length").cast("bigint").alias("size_bytes"),
-            )
-        )
-        listings.append(listing)
-        counts.append(
-            read_feed(spark, p)
-            .select(F.col("_metadata.file_name").alias("file_name"))
-            .groupBy("file_name")
-            .agg(F.count(F.lit(1)).alias("rows"))
-        )
-    files = union_by_name(listings)
-    rows = union_by_name(counts)
-    return (
-        files.join(rows, "file_name", "left")
-        .select("file_name", "size_bytes", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
+        listed.append(spark.read.format("binaryFile").load(p).select(F.col("_metadata.file_path").alias("file_path"), F.col("length").alias("size_bytes")))
+        groups = files.list_children(spark, p, False) if files.is_directory(spark, p) else [p]
+        reader = spark.read.format(file_format(p, spark)).options(header=True, escape='"')
+        counted.append(reader.load(groups).groupBy(F.col("_metadata.file_path").alias("file_path")).agg(F.count(F.lit(1)).alias("rows")))
+    found = union_by_name(listed).join(union_by_name(counted), "file_path", "left")
+    return found.select(
+        F.element_at(F.split("file_path", "/"), -1).alias("file_name"),
+        F.col("size_bytes").cast("bigint").alias("size_bytes"),
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
     )

@@ -21,8 +21,7 @@ def test_performance_table_shuffles_twice(spark, data_root):
     """One scan of the events, one shuffle per aggregation level, no join."""
     folder = os.path.join(data_root, "sf0.001")
     text = _plan(queries.monthly_smartphone_brand_performance(spark, folder))
-    spread = text.count("REPARTITION_BY_NUM")  # few input splits are spread over the cores
-    assert text.count("Exchange hashpartitioning") - spread == 2
+    assert text.count("Exchange hashpartitioning") == 2
     assert "Join" not in text
     assert text.count("FileScan parquet") == 2  # the two raw feeds, each read once
 
@@ -33,19 +32,15 @@ def test_comparison_aligns_periods_without_a_join(spark, data_root):
     assert "Join" not in text
 
 
-def test_few_splits_are_spread_and_many_are_left_alone(spark):
+def test_rows_are_spread_evenly_on_request(spark):
     from pyspark.sql import functions as F
 
-    from shoplens.sources.raw import spread_few_splits
+    from shoplens.sources.raw import spread
 
-    cores = spark.sparkContext.defaultParallelism
     # A block of identical rows, as a feed with re-sent events would have.
     one = spark.createDataFrame([("same", 1)] * 400, "a string, b int").coalesce(1)
-    spread = spread_few_splits(one)
-    sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id().alias("p")).count().collect()]
-    assert spread.rdd.getNumPartitions() == cores and len(sizes) == cores and max(sizes) < 400 / cores * 2
-    many = spark.range(0, 100, 1, cores * 2)
-    assert spread_few_splits(many) is many
+    sizes = [r["count"] for r in spread(one, 4).groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    assert len(sizes) == 4 and max(sizes) < 200
 
 
 def test_materialized_cuts_the_lineage(spark, data_root):

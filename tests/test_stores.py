@@ -1,3 +1,4 @@
+import os
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,8 +93,21 @@ def test_store_sorted_by_category_for_pushdown(spark, scratch):
     assert "StringStartsWith(category_code" in text
 
 
-def test_delivery_id_is_stable():
-    assert store.delivery_id(["b", "a"]) == store.delivery_id(["a", "b"])
+def test_corrected_delivery_under_the_same_path_is_read(spark, scratch):
+    from shoplens.plans import jobs
+
+    header = "event_time,event_type,product_id,category_id,category_code,brand,price,user_id,user_session\n"
+    feed = os.path.join(scratch, "feed.csv")
+
+    def deliver(user):
+        with open(feed, "w", encoding="utf-8") as f:
+            f.write(header + f"2019-11-01 00:00:00 UTC,view,1,1,,,1.0,{user},s\n")
+
+    deliver(1)
+    jobs.prepare_clean_events(spark, [feed], f"{scratch}/store")
+    for user in (22, 333):
+        deliver(user)
+        assert [r.user_id for r in jobs.refresh_clean_months(spark, [feed], f"{scratch}/store", ["2019-11"]).collect()] == [user]
 
 
 def test_staging_view_is_queryable_with_sql(spark):
