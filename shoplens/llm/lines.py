@@ -94,9 +94,12 @@ def repeated_lines(documents: DataFrame, percent: int = 80, min_words: int = 4)
         "postings",
     )
 
+    staging.free_shuffles()
+
     def similar(pairs: DataFrame) -> DataFrame:
         """Of pairs (place, other), those whose full sets are similar."""
         pairs = staging.save(pairs.distinct(), "pairs")
+        staging.free_shuffles()
         one, other = mostly_listed(lines, "place", pairs), mostly_listed(lines, "place", pairs.select(F.col("other").alias("place")))
         both = pairs.join(one, "place").join(other.toDF("other", "other_words"), "other")
         shared = F.size(F.array_intersect("words", "other_words"))
@@ -109,13 +112,21 @@ def repeated_lines(documents: DataFrame, percent: int = 80, min_words: int = 4)
     rest = postings.join(found.select("place").distinct(), "place", "left_anti").select("word", "place", "size", "at")
     earlier = postings.select("word", F.col("place").alias("other"), F.col("size").alias("other_size"), F.col("at").alias("other_at"))
     meeting = rest.join(earlier, "word").where((F.col("other") < F.col("place")) & _may_match("size", "other_size", "at", "other_at", percent))
-    found = found.union(similar(meeting.select("place", "other").join(with_first, ["place", "other"], "left_anti")))
+    more = staging.save(similar(meeting.select("place", "other").join(with_first, ["place", "other"], "left_anti")), "found")
+    found = found.union(more)
+    for table in (lines, words, postings):
+        staging.drop(table)
+    staging.free_shuffles()
 
     matches = found.groupBy(F.col("place").alias("first")).agg(F.min("other").alias("match"))
     groups = firsts.select("key", "key2", F.col("place").alias("first")).join(matches, "first", "left")
     repeated = keyed.select("place", "key", "key2").join(groups, ["key", "key2"]).where("match IS NOT NULL OR place <> first")
     match = F.coalesce("match", "first")
-    return repeated.select("place.*", match["doc_id"].alias("match_doc_id"), match["line"].alias("match_line"))
+    repeated = repeated.select("place.*", match["doc_id"].alias("match_doc_id"), match["line"].alias("match_line"))
+    repeated = staging.save(repeated, "repeated")
+    staging.drop(keyed)
+    staging.free_shuffles()
+    return repeated
 
 
 def without_repeated_lines(documents: DataFrame, percent: int = 80, min_words: int = 4) -> DataFrame:

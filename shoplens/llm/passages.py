@@ -117,11 +117,13 @@ def repeated_passages(documents: DataFrame, percent: int = 80) -> DataFrame:
     first = F.min(place).over(Window.partitionBy("key"))
     pairs = keys.withColumn("other", first).where("doc_id <> other.doc_id").select(place.alias("node"), "other").distinct()
     pairs = staging.save(pairs, "pairs")
+    staging.free_shuffles()
 
     ends = pairs.select("node").union(pairs.select("other")).distinct()
     listed = mostly_listed(texts, "doc_id", ends.select("node.doc_id"))
     sets = listed.mapInArrow(_paragraph_sets, "doc_id long, start int, shingles binary").select(place.alias("node"), "shingles")
     sets = staging.save(mostly_listed(sets, "node", ends), "sets")
+    staging.free_shuffles()
     both = pairs.join(sets, "node").join(sets.toDF("other", "other_shingles"), "other").select("node", "other", "shingles", "other_shingles")
     ends_schema = "node struct<doc_id: long, start: int>, other struct<doc_id: long, start: int>"
     groups = connected_components(both.mapInArrow(_similar(percent), ends_schema), staging)

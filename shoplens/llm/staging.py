@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame
 
 from shoplens.session import run_folder
@@ -30,3 +32,13 @@ class Staging:
     def drop(self, saved: DataFrame) -> None:
         path = next(path for table, path in self._saved if table is saved)
         remove_own_staging(self.spark, path)
+
+    def free_shuffles(self) -> None:
+        """Let Spark delete the shuffle files of steps that are saved.
+
+        Spark does so once the driver has collected their plans as garbage,
+        which a driver with memory to spare may put off for longer than the
+        executors' disks last.
+        """
+        gc.collect()
+        self.spark.sparkContext._jvm.System.gc()
