@@ -37,14 +37,14 @@ def _rarest_first(lines: DataFrame, rarity: DataFrame) -> DataFrame:
 
 
 def _prefix_length(size: Column, percent: int) -> Column:
-    """Two sets this similar share one of so many of their rarest words."""
-    return size - F.ceil(size * percent / 100).cast("int") + 1
+    """Two sets this similar share at least two of so many of their rarest words."""
+    return size - F.ceil(size * percent / 100).cast("int") + 2
 
 
 def _may_match(a_size, b_size, a_place, b_place, percent: int) -> Column:
-    """Length filter, and how many common words can still follow the first one at these places."""
+    """Length filter, and how many words can be common if the first or second common one is at these places."""
     a_size, b_size, a_place, b_place = map(F.col, (a_size, b_size, a_place, b_place))
-    still = F.least(a_size - a_place, b_size - b_place)
+    still = 1 + F.least(a_size - a_place, b_size - b_place)
     return (100 * F.least(a_size, b_size) >= percent * F.greatest(a_size, b_size)) & ((100 + percent) * still >= percent * (a_size + b_size))
 
 
@@ -60,7 +60,7 @@ def repeated_lines(documents: DataFrame, percent: int = 80, min_words: int = 4)
     (one earlier line that it is similar to).  Rows without a doc_id or a text
     take no part.  Rows that share a doc_id count as one document.
 
-    Two similar sets share one of their rarest words, so lines meet by these.
+    Two similar sets share two of their rarest words, so lines meet by these.
     Words that occur once in the corpus are left out before anything is
     shuffled.  Equal sets count once.  Each line meets the first line of its
     words before all others; only lines that are not similar to that one meet
@@ -112,6 +112,7 @@ def repeated_lines(documents: DataFrame, percent: int = 80, min_words: int = 4)
     rest = postings.join(found.select("place").distinct(), "place", "left_anti").select("word", "place", "size", "at")
     earlier = postings.select("word", F.col("place").alias("other"), F.col("size").alias("other_size"), F.col("at").alias("other_at"))
     meeting = rest.join(earlier, "word").where((F.col("other") < F.col("place")) & _may_match("size", "other_size", "at", "other_at", percent))
+    meeting = meeting.groupBy("place", "other").count().where("count > 1")
     more = staging.save(similar(meeting.select("place", "other").join(with_first, ["place", "other"], "left_anti")), "found")
     found = found.union(more)
     for table in (lines, words, postings):
