@@ -50,7 +50,12 @@ def _hashes_and_starts(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np
 
 
 def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each paragraph and band of its MinHash signature."""
+    """One row for each paragraph and band of its MinHash signature.
+
+    A paragraph whose key came before in the batch names that paragraph in
+    ``met_doc_id`` and ``met_start`` and gets a key of its own, so a passage
+    that fills the corpus sends one row a batch to the task of its key.
+    """
     width = PARAGRAPH - SHINGLE + 1
     for batch in batches:
         keys, starts, rows = [], [], []
@@ -63,8 +68,17 @@ def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 starts.append(begin)
                 rows.append(np.full(len(begin), row))
         keys, starts, rows = (np.concatenate(x) if x else np.empty(0, np.int64) for x in (keys, starts, rows))
+        ids = batch.column(0).to_numpy()[rows]
+        _, first, which = np.unique(keys, return_index=True, return_inverse=True)
+        met = first[which]
+        is_first = met == np.arange(len(keys))
+        own = mix(mix(ids.view(np.uint64)) + keys.view(np.uint64) + starts.astype(np.uint64)).view(np.int64)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(keys, pa.int64()), batch.column(0).take(pa.array(rows, pa.int64())), pa.array(starts, pa.int32())], ["key", "doc_id", "start"]
+            [
+                pa.array(np.where(is_first, keys, own), pa.int64()), pa.array(ids, pa.int64()), pa.array(starts, pa.int32()),
+                pa.array(ids[met], pa.int64(), mask=is_first), pa.array(starts[met], pa.int32(), mask=is_first),
+            ],
+            ["key", "doc_id", "start", "met_doc_id", "met_start"],
         )
 
 
@@ -113,9 +127,11 @@ def repeated_passages(documents: DataFrame, percent: int = 80) -> DataFrame:
     staging = Staging(documents, "passages")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).dropna()
     place = F.struct("doc_id", "start")
-    keys = texts.mapInArrow(_band_keys, "key long, doc_id long, start int")
+    keys = texts.mapInArrow(_band_keys, "key long, doc_id long, start int, met_doc_id long, met_start int")
     first = F.min(place).over(Window.partitionBy("key"))
-    pairs = keys.withColumn("other", first).where("doc_id <> other.doc_id").select(place.alias("node"), "other").distinct()
+    met = F.when(F.col("met_doc_id").isNotNull(), F.struct(F.col("met_doc_id").alias("doc_id"), F.col("met_start").alias("start")))
+    pairs = keys.withColumn("first", first).select(place.alias("node"), F.coalesce(met, "first").alias("other"), met.isNotNull().alias("met"))
+    pairs = pairs.where("met OR node.doc_id <> other.doc_id").select("node", "other").distinct()
     pairs = staging.save(pairs, "pairs")
     staging.free_shuffles()
 
