@@ -6,19 +6,24 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.window import Window
 
 from shoplens.llm.prefilter import mostly_listed
-from shoplens.llm.quality import SPACES
 from shoplens.llm.staging import Staging
 
 #: Words are counted in so many slots; the order by rarity needs no more than their counts.
 SLOTS = 1 << 20
-_BREAK = r"[ \t\n\x0B\f\r]+"
+#: What separates words besides a space; lines have no line feeds.
+_OTHER_SPACES = "\t\x0b\f\r"
 
 
 def _line_sets(texts: DataFrame) -> DataFrame:
-    """Every line with the set of its words, as 32-bit hashes."""
+    """Every line with the set of its words, as 32-bit hashes.
+
+    Splitting at one fixed character is faster than at a pattern; the
+    empty words that it leaves between neighbouring spaces are removed.
+    """
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    words = F.transform(F.split(F.btrim("content", F.lit(SPACES)), _BREAK), lambda word: F.hash(word))
-    return lines.select(F.struct("doc_id", "line").alias("place"), F.array_distinct(words).alias("words"))
+    spaced = F.when(F.col("content").rlike(f"[{_OTHER_SPACES}]"), F.translate("content", _OTHER_SPACES, "    ")).otherwise(F.col("content"))
+    words = F.array_distinct(F.transform(F.split(spaced, " "), lambda word: F.hash(word)))
+    return lines.select(F.struct("doc_id", "line").alias("place"), F.array_remove(words, F.hash(F.lit(""))).alias("words"))
 
 
 def _rarity(counts: DataFrame) -> DataFrame:
@@ -36,6 +41,11 @@ def _rarest_first(lines: DataFrame, rarity: DataFrame) -> DataFrame:
     return lines.withColumn("rarity", rarity.scalar()).select("place", F.sort_array(F.transform("words", ranked)).alias("words"))
 
 
+def _word(ranked: Column) -> Column:
+    """The word's hash, the lower half of a number of ``_rarest_first``."""
+    return F.shiftright(F.shiftleft(ranked, 32), 32).cast("int")
+
+
 def _prefix_length(size: Column, percent: int) -> Column:
     """Two sets this similar share at least two of so many of their rarest words."""
     return size - F.ceil(size * percent / 100).cast("int") + 2
@@ -75,13 +85,15 @@ def repeated_lines(documents: DataFrame, percent: int = 80, min_words: int = 4)
     keyed = staging.save(
         ranked.select(
             "place", F.size("words").alias("size"), F.xxhash64("words").alias("key"), F.xxhash64("words", F.lit(1)).alias("key2"),
-            F.slice("words", 1, _prefix_length(F.size("words"), percent)).alias("prefix"),
+            F.transform(F.slice("words", 1, _prefix_length(F.size("words"), percent)), _word).alias("prefix"),
         ),
         "keyed",
     )
-    firsts = keyed.groupBy("key", "key2").agg(F.min_by(F.struct("place", "size", "prefix"), "place").alias("line")).select("key", "key2", "line.*")
-    postings = firsts.select("place", "size", F.posexplode("prefix").alias("at", "ranked"))
-    postings = postings.select("place", "size", "at", F.shiftright(F.shiftleft("ranked", 32), 32).cast("int").alias("word"))
+    staging.free_shuffles()
+    firsts = keyed.groupBy("key", "key2").agg(F.min_by(F.struct("place", "size", "prefix"), "place").alias("line")).select("line.*")
+    firsts = staging.save(firsts, "firsts")
+    staging.free_shuffles()
+    postings = firsts.select("place", "size", F.posexplode("prefix").alias("at", "word"))
     same_word = Window.partitionBy("word")
     by_size = same_word.orderBy("size")
     near_size = (100 * F.lag("size").over(by_size) >= percent * F.col("size")) | (100 * F.col("size") >= percent * F.lead("size").over(by_size))
@@ -93,7 +105,8 @@ def repeated_lines(documents: DataFrame, percent: int = 80, min_words: int = 4)
         .drop("near_size"),
         "postings",
     )
-
+    staging.drop(firsts)
+    staging.drop(words)
     staging.free_shuffles()
 
     def similar(pairs: DataFrame) -> DataFrame:
@@ -115,12 +128,12 @@ def repeated_lines(documents: DataFrame, percent: int = 80, min_words: int = 4)
     meeting = meeting.groupBy("place", "other").count().where("count > 1")
     more = staging.save(similar(meeting.select("place", "other").join(with_first, ["place", "other"], "left_anti")), "found")
     found = found.union(more)
-    for table in (lines, words, postings):
+    for table in (lines, postings):
         staging.drop(table)
     staging.free_shuffles()
 
     matches = found.groupBy(F.col("place").alias("first")).agg(F.min("other").alias("match"))
-    groups = firsts.select("key", "key2", F.col("place").alias("first")).join(matches, "first", "left")
+    groups = keyed.groupBy("key", "key2").agg(F.min("place").alias("first")).join(matches, "first", "left")
     repeated = keyed.select("place", "key", "key2").join(groups, ["key", "key2"]).where("match IS NOT NULL OR place <> first")
     match = F.coalesce("match", "first")
     repeated = repeated.select("place.*", match["doc_id"].alias("match_doc_id"), match["line"].alias("match_line"))
