@@ -64,6 +64,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     staging = Staging(docs, "corpus-pipeline")
     *stages, (_, last) = STAGES
+    read = None
     for name, stage in stages:
         docs = staging.save(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        if read is not None:
+            staging.drop(read)
+        read = docs
     return last(spark, docs, sf_dir)
