@@ -36,20 +36,21 @@ def test_store_refuses_existing_target(spark, scratch):
 def test_store_is_partitioned_by_month(spark, scratch):
     path = f"{scratch}/store"
     write_clean_events(spark, _archive(spark), path)
-    months = [files.base_name(p) for p in files.list_children(spark, path, True)]
-    assert months == ["event_month=2019-09", "event_month=2019-10", "event_month=2019-11"]
+    assert store.current_version(spark, path).months() == ["2019-09", "2019-10", "2019-11"]
+    plan = read_clean_events(spark, path).filter("event_month = '2019-10'")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_month" in plan
 
 
 def test_refresh_replaces_delivered_months_and_appends_strays(spark, scratch):
     path = f"{scratch}/store"
     write_clean_events(spark, _archive(spark), path)
-    stray_file = files.list_children(spark, f"{path}/event_month=2019-09", False)
+    stray = [f for f in read_clean_events(spark, path).inputFiles() if "event_month=2019-09" in f]
     refresh_months(spark, path, _delivery(spark), ["2019-10", "2019-11"], "d1")
     got = read_clean_events(spark, path)
     want = merge_delivery(_archive(spark), _delivery(spark), ["2019-10", "2019-11"])
     assert spark_rows(got) == spark_rows(want)
     # Stored files of a stray month are left untouched.
-    assert set(stray_file) <= set(files.list_children(spark, f"{path}/event_month=2019-09", False))
+    assert set(stray) <= set(read_clean_events(spark, path).inputFiles())
     # Running the same delivery again changes nothing.
     refresh_months(spark, path, _delivery(spark), ["2019-10", "2019-11"], "d1")
     assert spark_rows(read_clean_events(spark, path)) == spark_rows(want)
@@ -64,27 +65,47 @@ def test_refresh_empties_a_delivered_month_without_rows(spark, scratch):
     assert months == ["2019-09", "2019-10"]
 
 
-def test_refresh_resumes_after_a_stop(spark, scratch, monkeypatch):
+@pytest.mark.parametrize("step", ["write_text", "rename"])
+def test_readers_see_the_old_store_until_a_job_is_complete(spark, scratch, monkeypatch, step):
     path = f"{scratch}/store"
     write_clean_events(spark, _archive(spark), path)
-    real_rename = files.rename
-    calls = {"n": 0}
-
-    def failing_rename(s, src, dst):
-        calls["n"] += 1
-        if calls["n"] == 4:
-            raise OSError("stopped")
-        return real_rename(s, src, dst)
-
-    monkeypatch.setattr(files, "rename", failing_rename)
-    with pytest.raises(OSError):
-        refresh_months(spark, path, _delivery(spark), ["2019-10", "2019-11"], "d3")
-    monkeypatch.setattr(files, "rename", real_rename)
+
+    def stopped(*_):
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(files, step, stopped)
+        with pytest.raises(OSError):
+            refresh_months(spark, path, _delivery(spark), ["2019-10", "2019-11"], "d3")
+        with pytest.raises(OSError):
+            write_clean_events(spark, _delivery(spark), path, overwrite=True)
+        with pytest.raises(OSError):
+            write_clean_events(spark, _delivery(spark), f"{scratch}/new")
+    assert spark_rows(read_clean_events(spark, path)) == spark_rows(_archive(spark))
+    with pytest.raises(FileNotFoundError):
+        read_clean_events(spark, f"{scratch}/new")
+    write_clean_events(spark, _delivery(spark), f"{scratch}/new")
     refresh_months(spark, path, _delivery(spark), ["2019-10", "2019-11"], "d3")
     want = merge_delivery(_archive(spark), _delivery(spark), ["2019-10", "2019-11"])
     assert spark_rows(read_clean_events(spark, path)) == spark_rows(want)
 
 
+def test_batches_join_a_filled_store_once(spark, scratch):
+    path = f"{scratch}/store"
+    write_clean_events(spark, _archive(spark), path)
+    for batch in (0, 0, 1):
+        store.append_batch(spark, path, _delivery(spark), "stream", batch)
+    want = _archive(spark).unionByName(_delivery(spark)).unionByName(_delivery(spark))
+    assert spark_rows(read_clean_events(spark, path)) == spark_rows(want)
+    refresh_months(spark, path, _delivery(spark), ["2019-09", "2019-10", "2019-11", "2019-12"], "d4")
+    assert spark_rows(read_clean_events(spark, path)) == spark_rows(_delivery(spark))
+
+
+def test_store_without_rows(spark, scratch):
+    write_clean_events(spark, _archive(spark).limit(0), f"{scratch}/store")
+    assert read_clean_events(spark, f"{scratch}/store").count() == 0
+
+
 def test_store_sorted_by_category_for_pushdown(spark, scratch):
     path = f"{scratch}/store"
     write_clean_events(spark, _archive(spark), path)
