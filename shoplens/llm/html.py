@@ -154,6 +154,14 @@ def _articles(root: Element) -> list[Element]:
     return [root]
 
 
+def content_and_candidates(page: str) -> tuple[int, set[int]]:
+    """A hash of the page's text, which copies of a page share whatever surrounds it, and its ``template_candidates``."""
+    root = parse(page)
+    measure(root)
+    text = _text_of(root, frozenset())
+    return xxhash.xxh3_64_intdigest(text.encode("utf-8", "surrogatepass")) - (1 << 63), _candidates_of(root)
+
+
 def template_candidates(page: str) -> set[int]:
     """Hashes of the subtrees that may belong to the site's template.
 
@@ -161,8 +169,10 @@ def template_candidates(page: str) -> set[int]:
     the page's text, and an article's own paragraphs and articles themselves:
     a site may well publish the same text on several pages.
     """
-    root = parse(page)
-    measure(root)
+    return content_and_candidates(page)[1]
+
+
+def _candidates_of(root: Element) -> set[int]:
     found: set[int] = set()
     waiting = [(root, False)]
     while waiting:
@@ -178,6 +188,10 @@ def main_text(page: str, template: frozenset[int] | set[int] = frozenset()) -> s
     """The article's text, one line for each block, without subtrees of the template and other boilerplate."""
     root = parse(page)
     measure(root)
+    return _text_of(root, template)
+
+
+def _text_of(root: Element, template: frozenset[int] | set[int]) -> str:
     lines: list[str] = []
     parts: list[str] = []
 
