@@ -14,16 +14,22 @@ SLOTS = 1 << 20
 _OTHER_SPACES = "\t\x0b\f\r"
 
 
-def _line_sets(texts: DataFrame) -> DataFrame:
-    """Every line with the set of its words, as 32-bit hashes.
+def _line_sets(texts: DataFrame, min_words: int) -> DataFrame:
+    """Every line that has a word, with the set of its words as 32-bit hashes.
 
     Splitting at one fixed character is faster than at a pattern; the
     empty words that it leaves between neighbouring spaces are removed.
+    Lines of fewer than ``min_words`` different words also have two hashes of
+    their whole text, in which any space is as good as another.
     """
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
     spaced = F.when(F.col("content").rlike(f"[{_OTHER_SPACES}]"), F.translate("content", _OTHER_SPACES, "    ")).otherwise(F.col("content"))
     words = F.array_distinct(F.transform(F.split(spaced, " "), lambda word: F.hash(word)))
-    return lines.select(F.struct("doc_id", "line").alias("place"), F.array_remove(words, F.hash(F.lit(""))).alias("words"))
+    sets = lines.select(F.struct("doc_id", "line").alias("place"), F.array_remove(words, F.hash(F.lit(""))).alias("words"), spaced.alias("spaced"))
+    whole = F.regexp_replace(F.trim("spaced"), " +", " ")
+    short = F.size("words") < min_words
+    keys = F.when(short, F.xxhash64(whole)).alias("key"), F.when(short, F.xxhash64(whole, F.lit(1))).alias("key2")
+    return sets.where(F.size("words") > 0).select("place", "words", *keys)
 
 
 def _rarity(counts: DataFrame) -> DataFrame:
@@ -64,7 +70,8 @@ def repeated_lines(documents: DataFrame, percent: int = 80, min_words: int = 4)
     Lines are sets of words, and similar if their intersection has at least
     ``percent`` % of the size of their union.  Earlier means a smaller doc_id,
     or the same one and a smaller line number.  Lines of fewer than
-    ``min_words`` different words recur by chance and are left alone.
+    ``min_words`` different words match only lines of the same words in the
+    same order; one without words matches nothing.
 
     Returns ``doc_id``, ``line`` (from 0), ``match_doc_id`` and ``match_line``
     (one earlier line that it is similar to).  Rows without a doc_id or a text
@@ -78,7 +85,8 @@ def repeated_lines(documents: DataFrame, percent: int = 80, min_words: int = 4)
     """
     staging = Staging(documents, "repeated-lines")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).dropna()
-    lines = staging.save(_line_sets(texts).where(F.size("words") >= min_words), "lines")
+    every = staging.save(_line_sets(texts, min_words), "lines")
+    lines, short = every.where("key IS NULL").select("place", "words"), every.where("key IS NOT NULL")
     words = lines.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
     words = staging.save(words.where("n > 1"), "words")
     ranked = _rarest_first(lines, staging.save(_rarity(words), "rarity"))
@@ -86,11 +94,11 @@ def repeated_lines(documents: DataFrame, percent: int = 80, min_words: int = 4)
         ranked.select(
             "place", F.size("words").alias("size"), F.xxhash64("words").alias("key"), F.xxhash64("words", F.lit(1)).alias("key2"),
             F.transform(F.slice("words", 1, _prefix_length(F.size("words"), percent)), _word).alias("prefix"),
-        ),
+        ).union(short.select("place", F.size("words"), "key", "key2", F.array().cast("array<int>"))),
         "keyed",
     )
     staging.free_shuffles()
-    firsts = keyed.groupBy("key", "key2").agg(F.min_by(F.struct("place", "size", "prefix"), "place").alias("line")).select("line.*")
+    firsts = keyed.where(F.size("prefix") > 0).groupBy("key", "key2").agg(F.min_by(F.struct("place", "size", "prefix"), "place").alias("line")).select("line.*")
     firsts = staging.save(firsts, "firsts")
     staging.free_shuffles()
     postings = firsts.select("place", "size", F.posexplode("prefix").alias("at", "word"))
@@ -128,7 +136,7 @@ def repeated_lines(documents: DataFrame, percent: int = 80, min_words: int = 4)
     meeting = meeting.groupBy("place", "other").count().where("count > 1")
     more = staging.save(similar(meeting.select("place", "other").join(with_first, ["place", "other"], "left_anti")), "found")
     found = found.union(more)
-    for table in (lines, postings):
+    for table in (every, postings):
         staging.drop(table)
     staging.free_shuffles()
 

@@ -12,11 +12,11 @@ def words_of(line):
 
 def later_matches(rows, min_words=4):
     """For each line all earlier similar lines, by comparing all pairs."""
-    lines = sorted((i, k, words_of(line)) for i, text in rows for k, line in enumerate((text or "").split("\n")))
-    lines = [(i, k, w) for i, k, w in lines if len(w) >= min_words]
+    lines = sorted((i, k, words_of(line), line.split()) for i, text in rows for k, line in enumerate((text or "").split("\n")))
+    long = lambda words: len(words) >= min_words
     found = {}
-    for n, (i, k, a) in enumerate(lines):
-        near = {(j, m) for j, m, b in lines[:n] if 100 * len(a & b) >= 80 * len(a | b)}
+    for n, (i, k, a, whole) in enumerate(lines):
+        near = {(j, m) for j, m, b, other in lines[:n] if a and (100 * len(a & b) >= 80 * len(a | b) if long(a) and long(b) else whole == other)}
         if near:
             found[i, k] = near
     return found
@@ -62,6 +62,12 @@ def test_texts_lose_only_these_lines(spark):
     assert got[502].text == "a b c d\n\nx" and got[503].text == ""
 
 
+def test_exact_repeats_of_short_lines_go(spark):
+    rows = [(1, "All rights reserved.\n今日は天気がいいです。\n\nyes no"), (2, "no yes\n今日は天気がいいです。\n\n All  rights\treserved. \nnew")]
+    got = {r.doc_id: r.text for r in without_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {1: rows[0][1], 2: "no yes\n\nnew"}
+
+
 def test_empty_table(spark):
     assert without_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
     assert without_repeated_lines(spark.createDataFrame([(1, None)], SCHEMA)).count() == 1
