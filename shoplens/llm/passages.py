@@ -12,12 +12,18 @@ from pyspark.sql.window import Window
 from shoplens.llm.components import connected_components
 from shoplens.llm.prefilter import mostly_listed
 from shoplens.llm.staging import Staging
-from shoplens.llm.words import jaccard, mix, shingles, word_hashes
+from shoplens.llm.words import mix, shingles, word_hashes
 
 #: Words of a paragraph, and words within which one has to begin: a shared run of PARAGRAPH + REACH - 1 words shares one.
-PARAGRAPH, REACH = 20, 30
-#: 5-word shingles tell texts apart so well that one coordinate a band is enough.
-SHINGLE, BANDS, ROWS = 5, 2, 1
+PARAGRAPH, REACH = 24, 24
+#: Words of a shingle, and shingles of a paragraph.
+SHINGLE = 5
+SIZE = PARAGRAPH - SHINGLE + 1
+#: Words kept of a paragraph and its surroundings; a shared run that goes on for longer holds another paragraph.
+WIDTH = PARAGRAPH + 2 * REACH
+_NONE = np.uint64(2**64 - 1)
+#: What paragraphs that meet still look for: more shared words before or after the paragraph, or all of this and a first match.
+BEFORE, AFTER, ALL = 1, 2, 7
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -43,95 +49,210 @@ def paragraph_starts(hashes: np.ndarray) -> np.ndarray:
     return np.unique(_smallest(marked, min(REACH, len(places))) & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
-def _hashes_and_starts(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for words in word_hashes(texts):
-        hashes = shingles(words, SHINGLE)
-        yield hashes, paragraph_starts(hashes) if len(words) >= PARAGRAPH else np.empty(0, np.int64)
+def _numbered(rows: np.ndarray) -> np.ndarray:
+    """Rows of shingles in which one that recurs gets a new value each time, so all rows are sets of one size."""
+    ordered = np.sort(rows, axis=1)
+    again = (ordered[:, 1:] == ordered[:, :-1]).any(axis=1)
+    if again.any():
+        rows, some = rows.copy(), rows[again]
+        times = np.tril(some[:, :, None] == some[:, None, :], -1).sum(axis=2).astype(np.uint64)
+        rows[again] = np.where(times > 0, mix(some + times), some)
+    return rows
 
 
-def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each paragraph and band of its MinHash signature."""
-    width = PARAGRAPH - SHINGLE + 1
-    for batch in batches:
-        keys, starts, rows = [], [], []
-        for row, (hashes, begin) in enumerate(_hashes_and_starts(batch.column(1).to_pylist())):
-            for band in range(BANDS if len(begin) else 0):
-                key = np.full(len(begin), band, np.uint64)
-                for k in range(ROWS):
-                    key = mix(key + _smallest(mix(hashes ^ np.uint64(1 + band * ROWS + k)), width)[begin])
-                keys.append(key.view(np.int64))
-                starts.append(begin)
-                rows.append(np.full(len(begin), row))
-        keys, starts, rows = (np.concatenate(x) if x else np.empty(0, np.int64) for x in (keys, starts, rows))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(keys, pa.int64()), batch.column(0).take(pa.array(rows, pa.int64())), pa.array(starts, pa.int32())], ["key", "doc_id", "start"]
-        )
+def _most_apart(percent: int) -> int:
+    """Shingles of a paragraph that a similar one may lack."""
+    return SIZE * (100 - percent) // (100 + percent)
 
 
-def _paragraph_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingles of every paragraph as bytes."""
-    width = PARAGRAPH - SHINGLE + 1
+def _paragraphs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places where a text's paragraphs begin, and their words with the surroundings; 0 stands for no word."""
+    if len(words) < PARAGRAPH:
+        return np.empty(0, np.int64), np.empty((0, WIDTH), np.uint32)
+    short = np.maximum(words >> np.uint64(32), np.uint64(1)).astype(np.uint32)
+    starts = paragraph_starts(shingles(words, SHINGLE))
+    return starts, np.pad(short, REACH)[starts[:, None] + np.arange(WIDTH)]
+
+
+def _shingle_rows(around: np.ndarray) -> np.ndarray:
+    """The shingles of paragraphs given with their surroundings."""
+    words = around[:, REACH : REACH + PARAGRAPH].astype(np.uint64).ravel()
+    return _numbered(np.append(shingles(words, SHINGLE), np.zeros(SHINGLE - 1, np.uint64)).reshape(-1, PARAGRAPH)[:, :SIZE])
+
+
+def _first_keys(percent: int):
+    """Each paragraph under its smallest shingles, of which similar paragraphs share one."""
+    n = _most_apart(percent) + 1
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, starts, rows = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+            for row, words in enumerate(word_hashes(batch.column(1).to_pylist())):
+                begin, around = _paragraphs(words)
+                if len(begin):
+                    keys.append(np.partition(_shingle_rows(around), n - 1, axis=1)[:, :n].ravel())
+                    starts.append(np.repeat(begin, n))
+                    rows.append(np.full(n * len(begin), row))
+            keys, starts, rows = map(np.concatenate, (keys, starts, rows))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys.view(np.int64)), batch.column(0).take(pa.array(rows)), pa.array(starts.astype(np.int32))], ["key", "doc_id", "start"]
+            )
+
+    return run
+
+
+def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words in and around every paragraph as bytes."""
     for batch in batches:
-        sets, starts, rows = [], [], []
-        for row, (hashes, begin) in enumerate(_hashes_and_starts(batch.column(1).to_pylist())):
-            sets += [hashes[a : a + width].tobytes() for a in begin]
+        around, starts, rows = [], [], []
+        for row, words in enumerate(word_hashes(batch.column(1).to_pylist())):
+            begin, found = _paragraphs(words)
+            around += [x.tobytes() for x in found]
             starts += begin.tolist()
             rows += [row] * len(begin)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(starts, pa.int32()), pa.array(sets, pa.binary())], ["doc_id", "start", "shingles"]
+            [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(starts, pa.int32()), pa.array(around, pa.binary())], ["doc_id", "start", "words"]
         )
 
 
-def _similar(percent: int):
+def _shared_run(a: np.ndarray, b: np.ndarray, at_a: np.ndarray, at_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, how many words agree from these places on, and the word of ``a`` that follows them (0: none)."""
+    steps = np.arange(WIDTH + 1)
+    from_a, from_b = (
+        np.take_along_axis(np.pad(x, ((0, 0), (0, 1))), np.minimum(at[:, None] + steps, WIDTH), axis=1) for x, at in ((a, at_a), (b, at_b))
+    )
+    length = np.argmin((from_a == from_b) & (from_a != 0), axis=1)
+    return length, from_a[np.arange(len(a)), length]
+
+
+def _lists(values: np.ndarray, there: np.ndarray) -> pa.Array:
+    """One list for each row, of the values that are there."""
+    offsets = np.concatenate([[0], np.cumsum(there.sum(axis=1))]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values[there].view(np.int64)))
+
+
+_COMPARED = "node struct<doc_id: long, start: int>, other struct<doc_id: long, start: int>, similar boolean, begin int, end int, apart array<long>, before long, after long"
+
+
+def _compare(percent: int):
+    """Compare paragraphs with the first one of their key.
+
+    ``begin`` and ``end`` bound the run of words that a similar pair shares.
+    Two paragraphs that met the same first one meet again under the keys in
+    ``apart`` if they may be similar to each other, which shows in shingles
+    that the first one lacks, and under those in ``before`` and ``after`` if
+    they share more words on that side than either does with the first one.
+    """
+    n = _most_apart(percent) + 1
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            good = []
-            for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                both, union = (1, 1) if a == b else jaccard(*(np.unique(np.frombuffer(x, np.uint64)) for x in (a, b)))
-                good.append(100 * both >= percent * union)
-            yield batch.select([0, 1]).filter(pa.array(good, pa.bool_()))
+            a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint32).reshape(-1, WIDTH) for k in (3, 4))
+            if len(a) == 0:
+                continue
+            doc, start = (batch.column(1).field(k).to_numpy(zero_copy_only=False) for k in (0, 1))
+            first = mix(mix(doc.astype(np.int64).view(np.uint64)) + start.astype(np.uint64))[:, None]
+            one, other = _shingle_rows(a), _shingle_rows(b)
+            same = one[:, :, None] == other[:, None, :]
+            common = same.any(axis=2)
+            both = common.sum(axis=1)
+            similar = 100 * both >= percent * (2 * SIZE - both)
+            rest = np.partition(np.where(common, _NONE, one), n - 1, axis=1)[:, :n]
+
+            every = np.arange(len(a))
+            head, tail = common.argmax(axis=1), SIZE - 1 - common[:, ::-1].argmax(axis=1)
+            other_head, other_tail = same[every, head].argmax(axis=1), same[every, tail].argmax(axis=1)
+            before, word_before = _shared_run(a[:, ::-1], b[:, ::-1], WIDTH - REACH - head, WIDTH - REACH - other_head)
+            after, word_after = _shared_run(a, b, REACH + tail + SHINGLE, REACH + other_tail + SHINGLE)
+            sought = batch.column(2).to_numpy()
+            sides = []
+            for side, limit, word in ((BEFORE, WIDTH + other_head - before, word_before), (AFTER, WIDTH + other_tail + after, word_after)):
+                keys = mix(mix(first[:, 0] + (4 * limit + side).astype(np.uint64)) + word.astype(np.uint64))
+                sides.append(pa.array(keys.view(np.int64), mask=~(similar & (word != 0) & (sought & side != 0))))
+            place = batch.column(0).field(1).to_numpy(zero_copy_only=False)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column(0), batch.column(1), pa.array(similar),
+                    pa.array((place + head - before).astype(np.int32)), pa.array((place + tail + SHINGLE + after).astype(np.int32)),
+                    _lists(mix(first + rest), (rest != _NONE) & (sought == ALL)[:, None]), *sides,
+                ],
+                ["node", "other", "similar", "begin", "end", "apart", "before", "after"],
+            )
 
     return run
 
 
+def _with_first(keys: DataFrame) -> DataFrame:
+    """Each paragraph with the first one of its keys, where a key has several documents."""
+    place, same_key = F.struct("doc_id", "start"), Window.partitionBy("key")
+    met = keys.withColumns({"other": F.min(place).over(same_key), "last": F.max("doc_id").over(same_key)})
+    met = met.where((F.col("last") > F.col("other.doc_id")) & (place > F.col("other")))
+    return met.groupBy(place.alias("node"), "other").agg(F.bit_or("sought").alias("sought"))
+
+
 def repeated_passages(documents: DataFrame, percent: int = 80) -> DataFrame:
     """Passages that also stand in an earlier document, to be removed.
 
-    Paragraphs of 20 words are compared by their sets of 5-word shingles and
-    belong together if these are similar to ``percent`` % or more, or if both
-    are similar to others of the same group.  The first paragraph of a group,
-    by doc_id and place, stays.  A run of 49 or more words that two documents
-    share is always found; an altered one at the threshold in 96 of 100 cases
-    for each of its paragraphs.
+    Paragraphs of 24 words are compared by their 5-word shingles and belong
+    together if these are similar to ``percent`` % or more, or if both are
+    similar to others of the same group.  The first paragraph of a group, by
+    doc_id and place, stays; from the others on, the passage reaches as far as
+    its words are those of an earlier document.  A run of 47 or more words that
+    two documents share is always found, and found whole.
 
     Returns one row for each passage to remove: ``doc_id``, ``start`` and
-    ``end`` (words from 0, end exclusive; overlapping paragraphs are joined),
+    ``end`` (words from 0, end exclusive; overlapping passages are joined),
     and ``kept_doc_ids``, the documents in which the kept copies stand.
     Documents without such a passage have no row.  Rows without a doc_id or a
     text take no part; rows that share a doc_id count as one document.
+
+    Each paragraph meets only the first one of its keys.  Those that this
+    leaves open get new keys from what the first one lacks and meet again, so
+    no pair is missed and no group is compared pair by pair.
     """
     staging = Staging(documents, "passages")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).dropna()
-    place = F.struct("doc_id", "start")
-    keys = texts.mapInArrow(_band_keys, "key long, doc_id long, start int")
-    first = F.min(place).over(Window.partitionBy("key"))
-    pairs = keys.withColumn("other", first).where("doc_id <> other.doc_id").select(place.alias("node"), "other").distinct()
-    pairs = staging.save(pairs, "pairs")
+    keys = texts.mapInArrow(_first_keys(percent), "key long, doc_id long, start int")
+    pairs = staging.save(_with_first(keys.withColumn("sought", F.lit(ALL))), "pairs")
     staging.free_shuffles()
 
     ends = pairs.select("node").union(pairs.select("other")).distinct()
     listed = mostly_listed(texts, "doc_id", ends.select("node.doc_id"))
-    sets = listed.mapInArrow(_paragraph_sets, "doc_id long, start int, shingles binary").select(place.alias("node"), "shingles")
-    sets = staging.save(mostly_listed(sets, "node", ends), "sets")
+    around = listed.mapInArrow(_surroundings, "doc_id long, start int, words binary").select(F.struct("doc_id", "start").alias("node"), "words")
+    around = staging.save(mostly_listed(around, "node", ends), "surroundings")
     staging.free_shuffles()
-    both = pairs.join(sets, "node").join(sets.toDF("other", "other_shingles"), "other").select("node", "other", "shingles", "other_shingles")
-    ends_schema = "node struct<doc_id: long, start: int>, other struct<doc_id: long, start: int>"
-    groups = connected_components(both.mapInArrow(_similar(percent), ends_schema), staging)
-
-    removed = groups.select("node.doc_id", "node.start", F.col("component.doc_id").alias("kept")).where("doc_id <> kept")
-    in_order = Window.partitionBy("doc_id").orderBy("start")
-    apart = F.coalesce(F.col("start") > F.lag("start").over(in_order) + PARAGRAPH, F.lit(True)).cast("int")
-    passages = removed.withColumn("apart", apart).withColumn("passage", F.sum("apart").over(in_order))
+
+    links = None
+    while links is None or not pairs.isEmpty():
+        one, other = (mostly_listed(around, "node", pairs.select(F.col(end).alias("node"))) for end in ("node", "other"))
+        both = pairs.join(one, "node").join(other.toDF("other", "other_words"), "other").select("node", "other", "sought", "words", "other_words")
+        compared = staging.save(both.mapInArrow(_compare(percent), _COMPARED), "compared")
+        staging.drop(pairs)
+        across = compared.where("node.doc_id <> other.doc_id")
+        found = across.where("similar").select("node", "other", "begin", "end")
+        links = found if links is None else links.union(found)
+        left = across.where("NOT similar").join(links.select("node").distinct(), "node", "left_anti").select("other").distinct()
+        again = compared.join(left, "other", "left_semi").select(F.explode("apart").alias("key"), "node.*", F.lit(ALL).alias("sought"))
+        for side, name in ((BEFORE, "before"), (AFTER, "after")):
+            again = again.union(compared.where(F.col(name).isNotNull()).select(name, "node.*", F.lit(side)))
+        pairs = staging.save(_with_first(again), "pairs")
+        staging.free_shuffles()
+
+    groups = connected_components(links.select("node", "other"), staging).where("node.doc_id <> component.doc_id")
+    reach = links.groupBy("node").agg(
+        F.min(F.struct("begin", "other.doc_id")).alias("left"), F.min(F.struct((-F.col("end")).alias("end"), F.col("other.doc_id"))).alias("right")
+    )
+    start, end = F.col("node.start"), F.col("node.start") + PARAGRAPH
+    removed = groups.join(reach, "node", "left").select(
+        "node.doc_id", F.coalesce("left.begin", start).alias("start"), F.coalesce(-F.col("right.end"), end).alias("end"),
+        F.array_compact(
+            F.array("component.doc_id", F.when(F.col("left.begin") < start, F.col("left.doc_id")), F.when(-F.col("right.end") > end, F.col("right.doc_id")))
+        ).alias("kept"),
+    )
+    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
+    so_far = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    passages = removed.withColumn("apart", F.coalesce(F.col("start") > so_far, F.lit(True)).cast("int"))
+    passages = passages.withColumn("passage", F.sum("apart").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
     return passages.groupBy("doc_id", "passage").agg(
-        F.min("start").alias("start"), (F.max("start") + PARAGRAPH).alias("end"), F.sort_array(F.collect_set("kept")).alias("kept_doc_ids")
+        F.min("start").alias("start"), F.max("end").alias("end"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("kept")))).alias("kept_doc_ids")
     ).drop("passage")
