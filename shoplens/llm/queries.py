@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from shoplens.llm.codebooks import encode_vectors
 from shoplens.llm.language import identify_languages
 from shoplens.llm.lines import without_repeated_lines
 from shoplens.llm.minhash import near_duplicates
@@ -14,7 +16,9 @@ from shoplens.llm.pages import extract_text
 from shoplens.llm.passages import repeated_passages
 from shoplens.llm.personal_data import KINDS, find_personal_data
 from shoplens.llm.quality import passes, quality_ledger
+from shoplens.llm.ranked_search import search
 from shoplens.llm.sentencepiece import encode_documents
+from shoplens.llm.similarity_join import join_similar
 from shoplens.llm.tokens import token_pieces
 from shoplens.llm.winnowing import edited_fingerprints
 
@@ -97,3 +101,23 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages that also stand in an earlier document."""
     return repeated_passages(_table(spark, folder, "documents"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every embedding, its error, and the error of all embeddings of its label."""
+    codes = encode_vectors(_table(spark, folder, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, codes.codebooks.reshape(-1).tolist())).encode()).hexdigest()
+    by_label = codes.rows.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return codes.rows.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document reaches by links of at least 90 % common three-word shingles."""
+    return join_similar(_table(spark, folder, "documents"))
+
+
+def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that score highest for each benchmark item."""
+    return search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

@@ -11,8 +11,8 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-_SPACES = np.zeros(256, bool)
-_SPACES[[9, 10, 11, 12, 13, 32]] = True
+SPACES = np.zeros(256, bool)
+SPACES[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _BYTE_VALUES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15 - 2  # odd, and 3 modulo 8: swapped bytes keep 63 bits apart
@@ -60,11 +60,11 @@ def _chunks(texts: Sequence[str | None]) -> Iterator[list[bytes]]:
         yield chunk
 
 
-def word_hashes(texts: Sequence[str | None]) -> Iterator[np.ndarray]:
-    """For each text, the hashes of its words in order."""
+def word_hashes(texts: Sequence[str | None], between: np.ndarray = SPACES) -> Iterator[np.ndarray]:
+    """For each text, the hashes of its words in order; ``between`` marks the bytes that part words."""
     for chunk in _chunks(texts):
         data = np.frombuffer((b" " + b" ".join(chunk) + b" ").translate(_LOWER), np.uint8)
-        edges = np.flatnonzero(np.diff(_SPACES[data]))
+        edges = np.flatnonzero(np.diff(between[data]))
         starts, ends = edges[::2] + 1, edges[1::2] + 1
         up, down = _POWERS.upto(len(data))
         sums = np.cumsum(_BYTE_VALUES[data] * up)
