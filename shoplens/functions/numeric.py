@@ -30,9 +30,14 @@ def r2(x: Column | str) -> Column:
 
 
 def pct(numerator: Column | str, denominator: Column | str) -> Column:
-    """``100 * n / d`` rounded to 2 places; NULL when ``d`` is 0 or NULL."""
-    ratio = F.try_divide(F.lit(100.0) * _col(numerator), _col(denominator).cast("double"))
-    return r2(ratio)
+    """``100 * n / d`` rounded half away from zero to 2 places; NULL when ``d`` is 0 or NULL.
+
+    ``n`` and ``d`` are counts or amounts of at most 2 places, so the division
+    is done in whole cents and exact halves are seen as such.
+    """
+    n, d = (F.round(_col(c).cast("double") * 100).cast("decimal(20,0)") for c in (numerator, denominator))
+    size = count_rate(F.abs(n), F.abs(d))
+    return F.when((n < 0) != (d < 0), -size).otherwise(size)
 
 
 def count_rate(part: Column | str, whole: Column | str) -> Column:

@@ -31,6 +31,8 @@ into one task.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -289,34 +291,38 @@ def multi_segment_performance(
     """Performance tables of several segmentations from one scan of ``events``.
 
     ``segmentations`` maps a name to ``(scope, dims)``: an optional row filter
-    and the segment keys.  Every event is fanned out once per segmentation
-    whose scope it is in, tagged with the name; keys a segmentation does not
-    use are NULL.  The usual two-level aggregation then runs once over the
-    fanned-out rows, grouped additionally by the segmentation name.  The
-    result has a ``segmentation`` column, the union of all key columns, the
-    19 performance columns and the two event rates; select one segmentation
-    with ``split_segmentation``.
+    and the segment keys.  A key means the same in every segmentation that
+    has it.  Events are aggregated once per member of the finest segment that
+    all keys together make; each segmentation is then rolled up from these
+    partial results, not from the events.  The result has a ``segmentation``
+    column, the union of all key columns (NULL where unused), the 19
+    performance columns and the two event rates; select one segmentation with
+    ``split_segmentation``.
     """
-    key_types: dict[str, str] = {}
-    for _, dims in segmentations.values():
+    uses: dict[str, tuple[Column, list[Column | None]]] = {}
+    for scope, dims in segmentations.values():
         for name, expr in dims.items():
-            key_types.setdefault(name, events.select(expr.alias(name)).schema[name].dataType.simpleString())
-    entries = []
-    for seg, (scope, dims) in segmentations.items():
-        entries.append(F.struct(
+            uses.setdefault(name, (expr, []))[1].append(scope)
+    finest = {}
+    for name, (expr, scopes) in uses.items():
+        in_any = None if any(scope is None for scope in scopes) else reduce(or_, scopes)
+        finest[name] = expr if in_any is None else F.when(in_any, expr)
+    flags = {f"in_{seg}": F.coalesce(scope, F.lit(False)) for seg, (scope, _) in segmentations.items() if scope is not None}
+    members = member_partials(events, {**finest, **flags}, period)
+
+    types = {name: members.schema[name].dataType.simpleString() for name in finest}
+    entries = [
+        F.struct(
             F.lit(seg).alias("segmentation"),
-            *[(dims[k] if k in dims else F.lit(None)).cast(t).alias(k) for k, t in key_types.items()],
-            (F.coalesce(scope, F.lit(False)) if scope is not None else F.lit(True)).alias("in_scope"),
-        ))
-    fanned = (
-        events.select(period, "event_ts", "event_type", "user_id", "user_session", "product_id", "price",
-                      F.inline(F.array(*entries)))
-        .filter(F.col("in_scope"))
-        .drop("in_scope")
-    )
-    keys = ["segmentation", *key_types]
-    partials = member_partials(fanned, {k: F.col(k) for k in keys}, period)
-    return performance_from_members(partials, [period, *keys], event_rates=True)
+            *[(F.col(k) if k in dims else F.lit(None).cast(t)).alias(k) for k, t in types.items()],
+            (F.lit(True) if scope is None else F.col(f"in_{seg}")).alias("in_scope"),
+        )
+        for seg, (scope, dims) in segmentations.items()
+    ]
+    partial = [c for c in members.columns if c not in (period, *finest, *flags)]
+    rolled_up = members.select(period, *partial, F.inline(F.array(*entries))).filter("in_scope")
+    keys = [period, "segmentation", *finest]
+    return performance_from_members(merge_member_partials(rolled_up, keys), keys, event_rates=True)
 
 
 def split_segmentation(combined: DataFrame, name: str, dims: Sequence[str], period: str = "event_month",

@@ -51,7 +51,7 @@ def well_supported(diag: DataFrame, min_carts: int, base_prefix: str = "oct_", c
 
 
 def conversion_declines(diag: DataFrame, keys: Sequence[str], columns: Sequence[str], k: int | None,
-                        min_carts: int = 1000) -> DataFrame:
+                        min_carts: int = 1000, base_prefix: str = "oct_", current_prefix: str = "nov_") -> DataFrame:
     """Well-supported segments by cart-to-purchase rate change, largest decline first."""
-    return ranked(well_supported(diag, min_carts), [F.col("cart_to_purchase_rate_change_pp").asc_nulls_last()],
+    return ranked(well_supported(diag, min_carts, base_prefix, current_prefix), [F.col("cart_to_purchase_rate_change_pp").asc_nulls_last()],
                   keys, columns, k)

@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from shoplens.operators import profile
 from shoplens.operators.clean import clean_events, rejected_events, summarize_rejections
 from shoplens.operators.stage import stage_events
-from shoplens.plans import marts
+from shoplens.operators.compare import Periods
+from shoplens.plans import marts, reports
+from shoplens.plans.mart_store import monthly_totals, read_mart, update_marts
+from shoplens.session import materialized
 from shoplens.sources import export, store
-from shoplens.sources.raw import read_raw_events
+from shoplens.sources.raw import file_format, read_raw_events
 from shoplens.sources.store import read_clean_events, write_clean_events, write_table
 
 
@@ -37,25 +40,44 @@ def refresh_clean_months(spark: SparkSession, raw_paths: list[str], store_path:
     return read_clean_events(spark, store_path)
 
 
+def clean_csv_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean events of all CSV files in a folder, whatever the order and number of their columns."""
+    if file_format(folder, spark) != "csv":
+        raise ValueError(f"{folder} holds no CSV files")
+    return clean_events(read_raw_events(spark, folder))
+
+
 def build_marts(spark: SparkSession, store_path: str, marts_path: str) -> DataFrame:
     """Build and store the eleven marts from the clean store; return each mart's row count.
 
-    The six performance marts come from a single scan of the clean store
-    (``marts.performance_marts``); each comparison mart reads the stored
-    performance mart it compares.  A mart replaces its earlier version only
-    once the new one is complete.
+    The six performance marts come from a single scan of the clean store; each
+    comparison mart reads the stored performance mart it compares.  Earlier
+    marts are replaced all at once, when the new ones are complete.
     """
-    performance = marts.performance_marts(read_clean_events(spark, store_path))
-    for name in marts.MART_ORDER:
-        if name in performance:
-            df = performance[name]
-        else:
-            source, build = marts.DIAGNOSTICS_MARTS[name]
-            df = build(spark.read.parquet(f"{marts_path}/{source}"))
-        write_table(spark, df, f"{marts_path}/{name}")
+    update_marts(spark, store_path, marts_path, rebuild=True)
     return mart_row_counts(spark, marts_path)
 
 
+def refresh_marts(spark: SparkSession, store_path: str, marts_path: str) -> DataFrame:
+    """Rebuild the stored marts of the months whose events have changed.
+
+    Returns rows, events and revenue per performance mart and month, and
+    whether this run rebuilt the month.
+    """
+    changed = update_marts(spark, store_path, marts_path)
+    return monthly_totals(spark, marts_path).withColumn("refreshed", F.col("event_month").isin(changed))
+
+
+def rank_stored_marts(spark: SparkSession, marts_path: str, base_month: str, current_month: str) -> DataFrame:
+    """All rankings of two stored months, from the stored marts alone."""
+    periods = Periods(base_month, current_month, "base_", "current_")
+    comparisons = {}
+    for level, name in reports.COMPARISON_OF_LEVEL.items():
+        source, compare = marts.DIAGNOSTICS_MARTS[name]
+        comparisons[level] = materialized(compare(read_mart(spark, marts_path, source), periods))
+    return reports.all_rankings(comparisons, periods)
+
+
 def register_staging_view(clean: DataFrame, name: str = "stg_events") -> DataFrame:
     """Stage clean events (category levels added) and expose them to SQL as ``name``."""
     staged = stage_events(clean)
@@ -66,7 +88,7 @@ def register_staging_view(clean: DataFrame, name: str = "stg_events") -> DataFra
 def mart_row_counts(spark: SparkSession, marts_path: str) -> DataFrame:
     """One row per stored mart: its name and row count."""
     parts = [
-        spark.read.parquet(f"{marts_path}/{name}")
+        read_mart(spark, marts_path, name)
         .agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
         .select(F.lit(name).alias("mart_name"), "rows")
         for name in marts.MART_ORDER
@@ -93,7 +115,7 @@ def export_dashboard_datasets(spark: SparkSession, marts_path: str, export_path:
     """Export the dashboard marts as ordered CSV files; return table, file and row count."""
     counts = []
     for name in EXPORTED_MARTS:
-        df = spark.read.parquet(f"{marts_path}/{name}")
+        df = read_mart(spark, marts_path, name)
         path = export.export_csv(spark, df, export_path, name, marts.sort_columns(marts.MART_SORT[name]))
         counts.append(export.csv_row_count(spark, path, name))
     out = counts[0]

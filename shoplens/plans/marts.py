@@ -122,6 +122,12 @@ def segmentations() -> dict[str, tuple]:
     }
 
 
+def performance_by_segment(events: DataFrame, names: list[str] | None = None) -> DataFrame:
+    """The rows of several performance marts (all by default) in one table, told apart by ``segmentation``."""
+    segs = segmentations()
+    return multi_segment_performance(events, {n: segs[n][:2] for n in names or segs})
+
+
 def performance_marts(events: DataFrame, names: list[str] | None = None) -> dict[str, DataFrame]:
     """Several performance marts from one scan of the events.
 
@@ -131,7 +137,7 @@ def performance_marts(events: DataFrame, names: list[str] | None = None) -> dict
     """
     segs = segmentations()
     names = names or list(segs)
-    combined = materialized(multi_segment_performance(events, {n: (segs[n][0], segs[n][1]) for n in names}))
+    combined = materialized(performance_by_segment(events, names))
     return {n: split_segmentation(combined, n, list(segs[n][1]), event_rates=segs[n][2]) for n in names}
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import estimates, funnel, insights, profile, stage
+from shoplens.operators import carts, duplicates, estimates, funnel, insights, profile, retention, stage
 from shoplens.operators.clean import merge_delivery
 from shoplens.plans import jobs, marts, reports
 from shoplens.plans.inputs import (
@@ -294,6 +294,21 @@ def consecutive_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.consecutive_month_growth(history_monthly_kpis(spark, data_dir))
 
 
+def user_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity and revenue per month and user cohort over the whole clean history."""
+    return retention.user_cohort_retention(refreshed_store_rows(spark, data_dir))
+
+
+def product_cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carted, bought and abandoned sessions per month and product."""
+    return carts.product_cart_abandonment(clean_events_of(spark, data_dir))
+
+
+def duplicate_event_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and revenue per month with and without re-fired and re-sent events."""
+    return duplicates.duplicate_event_impact([clean_events_of(spark, data_dir, (feed,)) for feed in RAW_FEEDS])
+
+
 # ---------------------------------------------------------------- staging and profiles
 
 
@@ -428,6 +443,27 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.build_marts(spark, f"{out}/clean_events", f"{out}/marts")
 
 
+def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the marts from the archive, merge the new deliveries and bring the marts up to date.
+
+    Returns rows, events and revenue per mart and month, and which months the
+    deliveries made it rebuild.
+    """
+    out = run_folder(spark, "refresh_marts")
+    write_clean_events(spark, read_table(spark, data_dir, CLEAN_EVENT_ARCHIVE), f"{out}/clean_events")
+    jobs.build_marts(spark, f"{out}/clean_events", f"{out}/marts")
+    jobs.refresh_clean_months(spark, raw_feed_paths(data_dir), f"{out}/clean_events", DELIVERED_MONTHS)
+    return jobs.refresh_marts(spark, f"{out}/clean_events", f"{out}/marts")
+
+
+def rank_stored_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the marts of the whole clean history, then rank segments by September to October 2019 from them."""
+    out = run_folder(spark, "rank_stored_marts")
+    write_clean_events(spark, refreshed_store_rows(spark, data_dir), f"{out}/clean_events")
+    jobs.build_marts(spark, f"{out}/clean_events", f"{out}/marts")
+    return jobs.rank_stored_marts(spark, f"{out}/marts", "2019-09", "2019-10")
+
+
 def export_dashboard_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the marts and export the seven dashboard files; return table, file and row count."""
     out = run_folder(spark, "export_dashboard_datasets")

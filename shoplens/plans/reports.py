@@ -7,11 +7,14 @@ conversion declines, with the level's own ``k`` and columns.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.segments import PRICE_BAND_LABELS
 from shoplens.operators import insights
+from shoplens.operators.compare import Periods
 from shoplens.operators.rankings import conversion_declines, growth_contributors, revenue_leaders
 from shoplens.plans.marts import (
     BRAND_KEYS,
@@ -20,6 +23,7 @@ from shoplens.plans.marts import (
     PRICE_BAND_KEYS,
     SUBCATEGORY_KEYS,
 )
+from shoplens.sources.raw import union_by_name
 
 MIN_CARTS = 1000
 
@@ -70,6 +74,38 @@ def conversion_declines_at(diag: DataFrame, level: str) -> DataFrame:
     return conversion_declines(diag, spec["keys"], [*spec["keys"], *_DECLINE_TAIL], spec["k"], spec["min_carts"])
 
 
+#: The comparison mart that each level's rankings read.
+COMPARISON_OF_LEVEL = {
+    "category": "category_mom_diagnostics",
+    "subcategory": "electronics_subcategory_mom_diagnostics",
+    "brand": "smartphone_brand_mom_diagnostics",
+    "price_band": "smartphone_price_band_mom_diagnostics",
+    "brand_price_band": "smartphone_brand_price_band_mom_diagnostics",
+}
+
+
+def all_rankings(comparisons: Mapping[str, DataFrame], periods: Periods) -> DataFrame:
+    """Revenue leaders, growth contributors and conversion declines of every level in one table.
+
+    ``comparisons`` holds the comparison of two periods for each level, with
+    the prefixes that ``periods`` gives its columns.
+    """
+    revenue = periods.current_prefix + "purchase_revenue"
+    columns = ["segment", revenue, "revenue_delta", "revenue_growth_pct", "cart_to_purchase_rate_change_pp"]
+    parts = []
+    for level, diag in comparisons.items():
+        keys, k = LEVELS[level]["keys"], LEVELS[level]["k"]
+        named = diag.withColumn("segment", F.concat_ws(" / ", *(key for key in keys if key != "price_band_order")))
+        rankings = {
+            "revenue_leaders": revenue_leaders(named, keys, columns, k, periods.current_prefix),
+            "growth_contributors": growth_contributors(named, keys, columns, k),
+            "conversion_declines": conversion_declines(
+                named, keys, columns, k, LEVELS[level]["min_carts"], periods.base_prefix, periods.current_prefix),
+        }
+        parts += [df.select(F.lit(name).alias("ranking"), F.lit(level).alias("level"), "*") for name, df in rankings.items()]
+    return union_by_name(parts).withColumnRenamed(revenue, "current_purchase_revenue")
+
+
 def kpi_overview(kpis: DataFrame) -> DataFrame:
     """Month-by-month events, users, sessions, purchases, revenue and session rates."""
     return kpis.select(

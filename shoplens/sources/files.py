@@ -55,6 +55,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         source.close()
 
 
+def read_start(spark: SparkSession, path: str, size: int) -> bytes:
+    """The first ``size`` bytes of a file."""
+    fs, p = _fs_path(spark, path)
+    source = fs.open(p)
+    try:
+        return bytes(source.readNBytes(size))
+    finally:
+        source.close()
+
+
 def list_children(spark: SparkSession, path: str, directories: bool) -> list[str]:
     """Full paths of the visible direct children of ``path`` (names starting with ``_`` or ``.`` skipped)."""
     fs, p = _fs_path(spark, path)

@@ -2,11 +2,12 @@ import datetime as dt
 
 from shoplens import cli
 from shoplens.schema import CLEAN_EVENT_SCHEMA
+from shoplens.sources.store import write_clean_events
 
 
 def _store(spark, folder, ts):
     row = (ts, dt.date(2019, 10, 1), "2019-10", "2019-10-01", 0, "view", 1, 1, None, None, 1.0, 1, "s", "f")
-    spark.createDataFrame([row], CLEAN_EVENT_SCHEMA).write.partitionBy("event_month").parquet(folder)
+    write_clean_events(spark, spark.createDataFrame([row], CLEAN_EVENT_SCHEMA), folder)
 
 
 def test_timestamp_check_sets_the_exit_status(spark, scratch):

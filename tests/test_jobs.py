@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from shoplens.plans import jobs, marts
+from shoplens.plans.mart_store import read_mart
 from shoplens.plans.inputs import raw_feed_paths
 from shoplens.sources.store import read_clean_events
 
@@ -35,7 +36,7 @@ def test_exports_are_ordered(spark, scratch, data_root):
         with open(f"{scratch}/out/{name}.csv") as f:
             rows = list(csv.DictReader(f))
         assert manifest[name] == (f"{name}.csv", len(rows))
-        want = spark.read.parquet(f"{scratch}/marts/{name}")
+        want = read_mart(spark, f"{scratch}/marts", name)
         keys = [c for c, _ in marts.MART_SORT[name]]
         expected = [tuple(str(r[k]) if r[k] is not None else "" for k in keys)
                     for r in marts.ordered_mart(want, name).collect()]
