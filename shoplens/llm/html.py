@@ -35,6 +35,8 @@ NOT_TEXT_NAMES = frozenset(
     "cookies disqus footer menu modal nav navbar navigation newsletter notice notices pagination popup promo related replies "
     "respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that say where a part of the page stands, not what an article is about.
+PLACE_WORDS = frozenset("area bar block bottom box container content inner left list main page right section site top wrap wrapper".split())
 #: An open element that the start of another one closes, up to the element that keeps it open.
 _CLOSES = {"li": (("li",), ("ul", "ol", "menu", "dir")), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)), "option": (("option",), ("select",))}
 _CLOSES |= {"tr": (("tr",), ("table",)), "td": (("td", "th"), ("tr", "table")), "th": (("td", "th"), ("tr", "table"))}
@@ -51,10 +53,18 @@ class Element:
     key: int = 0
 
 
-def _names(attributes: str) -> frozenset[str]:
-    if "=" not in attributes:
-        return frozenset()
-    return frozenset(w for m in _NAMES.finditer(attributes) for w in _WORD.findall((m[2] or m[3] or m[4] or "").lower()))
+def _names(tag: str, attributes: str) -> frozenset[str]:
+    """Words in the class and role of an element, and in an id that consists of boilerplate names alone.
+
+    Sites often make ids from headings (``related-work``), so a single word
+    in one says nothing, and the ids of headings and paragraphs never count.
+    """
+    found: set[str] = set()
+    for m in _NAMES.finditer(attributes) if "=" in attributes else ():
+        words = set(_WORD.findall((m[2] or m[3] or m[4] or "").lower()))
+        if m[1].lower() != "id" or tag not in PROSE and words <= NOT_TEXT_NAMES | PLACE_WORDS:
+            found |= words
+    return frozenset(found)
 
 
 def _close(open_: list[Element], tags: tuple[str, ...], limits: tuple[str, ...] = ()) -> None:
@@ -93,7 +103,7 @@ def parse(page: str) -> Element:
             _close(open_, ("p",), ("article", "main", "section", "div", "td", "th", "li", "blockquote", "table"))
         if tag in _CLOSES:
             _close(open_, *_CLOSES[tag])
-        element = Element(tag, _names(token[3]))
+        element = Element(tag, _names(tag, token[3]))
         open_[-1].children.append(element)
         if tag in RAW:
             end = re.compile(f"</{re.escape(tag)}[\\s/>]", re.IGNORECASE).search(page, at)

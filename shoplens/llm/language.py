@@ -10,8 +10,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-#: At most about this many labelled texts are learned from; more do not change the outcome.
-TRAINING_TEXTS = 20_000
+#: Of each language, at most about this many labelled texts are learned from; more do not change the outcome.
+TEXTS_PER_LANGUAGE = 5_000
 BUCKETS = 1 << 16
 ORDERS = (1, 2, 3)
 UNKNOWN = "und"
@@ -27,8 +27,7 @@ def _letters() -> np.ndarray:
 def _letter_runs(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Code points of lower-case letters with one space between runs, where each text starts, and its letters.
 
-    Every text begins and ends with a space, so no n-gram spans two texts
-    with letters of both.
+    Every text begins with a space.
     """
     joined = ["\0" + (text or "").lower() for text in texts]
     points = np.frombuffer("".join(joined).encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -42,11 +41,14 @@ def _letter_runs(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, n
     return np.where(letter, points, 32)[keep], kept, letters
 
 
-def _buckets(points: np.ndarray, order: int) -> np.ndarray:
-    """Bucket of the n-gram that ends at each place; the first places hold shorter ones."""
+def _buckets(points: np.ndarray, starts: np.ndarray, order: int) -> np.ndarray:
+    """Bucket of the n-gram that ends at each place; before the start of a text, there are only spaces."""
     total = np.full(len(points), order, np.uint32)
     for back in range(order):
         shifted = points if not back else np.concatenate([np.full(back, 32, np.uint32), points[:-back]])[: len(points)]
+        for place in range(back):
+            first = starts[:-1] + place
+            shifted[first[first < len(points)]] = 32
         total = (total ^ shifted.astype(np.uint32)) * np.uint32(0x9E3779B1)
         total ^= total >> np.uint32(15)
     return total & np.uint32(BUCKETS - 1)
@@ -77,7 +79,7 @@ class LanguageModel:
         points, starts, letters = _letter_runs(texts)
         total = np.tile(self.log_priors.astype(np.float64), (len(texts), 1))
         for order in ORDERS:
-            total += np.add.reduceat(self.log_probs[_buckets(points, order)], starts[:-1], axis=0)
+            total += np.add.reduceat(self.log_probs[_buckets(points, starts, order)], starts[:-1], axis=0)
         best = total.argmax(axis=1)
         posterior = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
         known = letters > 0
@@ -85,47 +87,44 @@ class LanguageModel:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """n-gram counts of a task's texts for each language, and its number of texts as bucket -1."""
+    """n-gram counts of a task's texts for each language."""
     counts: dict[str, np.ndarray] = {}
-    texts_of: dict[str, int] = {}
     for batch in batches:
         by_language: dict[str, list[str]] = {}
         for language, text in zip(*(c.to_pylist() for c in batch.columns)):
             by_language.setdefault(language, []).append(text)
         for language, texts in by_language.items():
-            texts_of[language] = texts_of.get(language, 0) + len(texts)
             total = counts.setdefault(language, np.zeros(BUCKETS, np.int64))
             for chunk in _batches(texts):
-                points, _, _ = _letter_runs(chunk)
+                points, starts, _ = _letter_runs(chunk)
                 for order in ORDERS:
-                    total += np.bincount(_buckets(points, order), minlength=BUCKETS)
+                    total += np.bincount(_buckets(points, starts, order), minlength=BUCKETS)
     for language, total in counts.items():
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays(
-            [pa.array([language] * (len(used) + 1)), pa.array(np.append(used, -1).astype(np.int32)), pa.array(np.append(total[used], texts_of[language]))],
+            [pa.array([language] * len(used), pa.string()), pa.array(used.astype(np.int32)), pa.array(total[used])],
             ["lang", "bucket", "n"],
         )
 
 
-def learn_languages(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` of at most about ``texts`` rows, chosen by a hash of the text.
+def learn_languages(labelled: DataFrame, texts: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
+    """Learn from ``text`` and ``lang`` of at most about ``texts`` rows of each language, chosen by a hash of the text.
 
-    Rows without a text or a language are left out.  What reaches the driver
-    is one number for each bucket and language.  Without any row the model
-    knows no language.
+    A rare language is therefore learned from as many texts as in a small
+    table.  How frequent each language is comes from all rows.  Rows without a
+    text or a language are left out.  What reaches the driver is one number
+    for each bucket and language.  Without any row the model knows no language.
     """
     labelled = labelled.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text")).dropna()
-    share = min(1.0, texts / max(1, labelled.count()))
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    rows_of = {row.lang: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    languages = tuple(sorted(rows_of))
+    priors = np.array([rows_of[language] for language in languages], float)
+    shares = labelled.sparkSession.createDataFrame([(language, texts / n) for language, n in rows_of.items()], "lang string, share double")
+    chosen = labelled.join(F.broadcast(shares), "lang").where(F.xxhash64("text") / F.lit(2.0**64) + 0.5 < F.col("share")).select("lang", "text")
     counted = chosen.mapInArrow(_count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
-    languages = tuple(sorted(set(counted["lang"])))
-    column = counted["lang"].map({language: k for k, language in enumerate(languages)}).to_numpy(int)
-    rows, n = counted["bucket"].to_numpy(int), counted["n"].to_numpy(float)
     counts = np.full((BUCKETS, len(languages)), 0.5)
-    grams = rows >= 0
-    counts[rows[grams], column[grams]] += n[grams]
-    priors = np.zeros(len(languages))
-    priors[column[~grams]] = n[~grams]
+    column = counted["lang"].map({language: k for k, language in enumerate(languages)}).to_numpy(int)
+    counts[counted["bucket"].to_numpy(int), column] += counted["n"].to_numpy(float)
     return LanguageModel(
         languages, np.log(priors / max(1, priors.sum())), np.log(counts / counts.sum(axis=0, keepdims=True)).astype(np.float32)
     )

@@ -96,8 +96,7 @@ def plan_sequences(histogram: np.ndarray, size: int) -> list[Pattern]:
     """Patterns that use up the histogram exactly; ``histogram[n]`` is the number of pieces of n ids.
 
     Counts of full patterns come from a least-squares fit, rounded down and
-    held to what is there.  The rest is packed best-fit, also on its own for
-    comparison, and the plan with fewer sequences is returned.
+    held to what is there.  The rest is packed best-fit.
     """
     left = histogram.astype(np.int64).copy()
     patterns = full_patterns(left, size)
@@ -109,9 +108,7 @@ def plan_sequences(histogram: np.ndarray, size: int) -> list[Pattern]:
         if count:
             left[lengths] -= count * each
             plan.append(Pattern([(int(n), int(e)) for n, e in zip(lengths, each)][::-1], count, 0))
-    plan += _best_fit(left, size)
-    plain = _best_fit(histogram, size)
-    return min(plan, plain, key=lambda patterns: sum(p.count for p in patterns))
+    return plan + _best_fit(left, size)
 
 
 def _slots(plan: list[Pattern], size: int) -> list[np.ndarray]:
@@ -140,13 +137,15 @@ def pack(pieces: DataFrame, size: int = 1024) -> DataFrame:
     table gives an empty result.  A length out of range is an error.
 
     The driver sees one count for each length and share; places are then
-    worked out from the plan where the rows are.
+    worked out from the plan where the rows are.  A full piece is a sequence
+    by itself, with a negative number, and isn't shuffled.
     """
     staging = Staging(pieces, "packing")
     share = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(SHARES)).cast("int")
     pieces = staging.save(pieces.drop("sequence_id", "offset").withColumn("_share", share), "pieces")
     counts = np.zeros((size + 1, SHARES), np.int64)
-    for length, part, n in pieces.groupBy("length", "_share").count().collect():
+    shorter = pieces.where(~F.col("length").eqNullSafe(size))
+    for length, part, n in shorter.groupBy("length", "_share").count().collect():
         if length is None or not 1 <= length <= size:
             raise ValueError(f"a piece has {length} ids; 1 to {size} are allowed")
         counts[length, part] = n
@@ -170,6 +169,8 @@ def pack(pieces: DataFrame, size: int = 1024) -> DataFrame:
                 [*kept.columns, pa.array(sequence), pa.array(offset)], [*kept.schema.names, "sequence_id", "offset"]
             )
 
-    numbered = pieces.withColumn("_place", F.row_number().over(Window.partitionBy("length", "_share").orderBy("doc_id", "piece")))
+    numbered = shorter.withColumn("_place", F.row_number().over(Window.partitionBy("length", "_share").orderBy("doc_id", "piece")))
     schema = pieces.drop("_share").schema.add("sequence_id", "long").add("offset", "long")
-    return numbered.mapInArrow(run, schema)
+    full = pieces.where(F.col("length") == size).drop("_share")
+    full = full.withColumns({"sequence_id": -1 - F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
+    return numbered.mapInArrow(run, schema).union(full)

@@ -221,12 +221,16 @@ def tagged_spans(tagger: CharacterTagger, texts: Sequence[str], known: Sequence[
 
 
 def learn_tagger(documents: DataFrame) -> CharacterTagger:
-    """Train on snippets of at most ``TRAINING_TEXTS`` documents with a digit or an at sign, chosen by hash."""
+    """Train on snippets of at most ``TRAINING_TEXTS`` documents with a digit or an at sign.
+
+    Snippets are dealt to so many slots by hash, and each slot keeps one.
+    """
     text = F.col("text").cast("string")
     at = F.regexp_instr(text, F.lit("[0-9@]"))
     snippet = F.substring(text, F.greatest(F.lit(1), at - SNIPPET // 2), F.lit(SNIPPET))
-    chosen = documents.where(text.rlike("[0-9@]")).select(snippet.alias("snippet")).orderBy(F.xxhash64("snippet"), "snippet").limit(TRAINING_TEXTS)
-    return train_tagger([row.snippet for row in chosen.collect()])
+    slot = F.pmod(F.xxhash64("snippet", F.lit(1)), F.lit(TRAINING_TEXTS)).alias("slot")
+    chosen = documents.where(text.rlike("[0-9@]")).select(snippet.alias("snippet")).groupBy(slot).agg(F.min_by("snippet", F.xxhash64("snippet")).alias("snippet"))
+    return train_tagger([row.snippet for row in sorted(chosen.collect())])
 
 
 SPANS = "array<struct<kind string, start int, end int>>"

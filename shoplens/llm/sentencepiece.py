@@ -15,8 +15,8 @@ import sentencepiece
 from pyspark.sql import DataFrame, functions as F
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
-#: Words whose ids a worker remembers.
-REMEMBERED = 1_000_000
+#: Memory for the ids of words that a worker has met, in bytes.
+REMEMBERED_BYTES = 200 << 20
 #: The visible mark that stands for a space.
 SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
@@ -134,6 +134,7 @@ class PieceEncoder:
         self.by_word = model.space_first and not (model.trim_spaces or model.character_map or _has_crossing_pieces(model))
         self.known: dict[str, bytes] = {}
         self.differing: set[str] = set()
+        self.held = 0
 
     def _whole(self, texts: list[str]) -> list[tuple[bytes, bool]]:
         """Ids as 32-bit numbers, and whether both libraries give them."""
@@ -145,12 +146,15 @@ class PieceEncoder:
         split = [text.split(" ") if self.by_word else [""] for text in texts]
         odd = [k for k, words in enumerate(split) if "" in words or SPACE in texts[k]]
         found = dict(zip(odd, self._whole([texts[k] for k in odd]))) if odd else {}
-        if len(self.known) > REMEMBERED:
+        if self.held > REMEMBERED_BYTES:
             self.known.clear()
+            self.differing.clear()
+            self.held = 0
         new = list({word for k, words in enumerate(split) if k not in found for word in words}.difference(self.known))
         if new:
             for word, (ids, same) in zip(new, self._whole(new)):
                 self.known[word] = ids
+                self.held += 200 + 4 * len(word) + len(ids)
                 if not same:
                     self.differing.add(word)
         ids_of = self.known.__getitem__

@@ -57,7 +57,10 @@ class TextEncoder:
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
         if self.fast and not any(token in text for token in self.added):
-            return self.fast.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
+            try:
+                return self.fast.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
+            except ValueError:  # its splitter gives up on millions of spaces in a row
+                pass
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, functions as F
 from shoplens.llm.words import mix
 
 #: Characters of a gram, and grams of a window: a shared run of GRAM + WINDOW - 1 characters always shares a hash.
-GRAM, WINDOW = 16, 48
-#: Documents that are ordered and compared together.
-BLOCK_ROWS = 4000
+GRAM, WINDOW = 12, 20
+#: Documents that are ordered and compared together, as long as this makes no more than so many ranges.
+BLOCK_ROWS, MOST_RANGES = 4000, 10_000
 _PLACE = np.uint64(0xFFFFFFFF)
 
 
@@ -113,7 +113,7 @@ def edited_fingerprints(documents: DataFrame) -> DataFrame:
     smallest one, so every range is worked on alone.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    parts = max(1, documents.count() // BLOCK_ROWS)
+    parts = min(MOST_RANGES, max(1, documents.count() // BLOCK_ROWS))
     shares = [(k + 1) / parts for k in range(parts)]
     edges, top = documents.agg(F.percentile_approx("doc_id", shares, 10 * parts + 1000), F.max("doc_id")).first()
     edges = np.unique(np.array([*(edges or []), 0 if top is None else top], np.int64))

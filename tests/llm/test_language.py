@@ -57,3 +57,20 @@ def test_batch_scores_equal_single_scores(documents):
     for text, b, s in zip(texts, best, score):
         (one,), (alone,) = model.scores([text])
         assert (one, pytest.approx(alone, abs=1e-3)) == (b, s)
+
+
+def test_score_does_not_depend_on_the_neighbours():
+    rng = np.random.default_rng(6)
+    model = LanguageModel(("a", "b"), np.log([0.5, 0.5]), rng.normal(-9, 1, (BUCKETS, 2)).astype(np.float32))
+    texts = ["x", "", "no", None, "Zwei Wörter", "a1b", "ends"]
+    alone = [model.scores([text]) for text in texts]
+    together = model.scores(texts)
+    assert [int(best[0]) for best, _ in alone] == together[0].tolist()
+    assert np.allclose([score[0] for _, score in alone], together[1])
+
+
+def test_rare_language_is_learned_from_a_large_table(spark):
+    rows = [("common", f"the usual words {i}") for i in range(3000)] + [("rare", "żółć gęślą jaźń")]
+    model = learn_languages(spark.createDataFrame(rows, "lang string, text string"), texts=10)
+    best, _ = model.scores(["gęślą", "usual words"])
+    assert [model.languages[k] for k in best] == ["rare", "common"]

@@ -86,3 +86,17 @@ def test_pack_places_every_row(spark, monkeypatch):
     assert pack(table.limit(0), 64).count() == 0
     with pytest.raises(ValueError):
         pack(table, 32)
+
+
+def test_millions_of_spaces_are_encoded():
+    encoder = TextEncoder(open(TOKENIZER, encoding="utf-8").read())
+    text = "a" + " " * 2_000_000 + "b"
+    assert encoder.tokenizer.decode(ids_of(encoder.encode(text))) == text
+
+
+def test_full_pieces_fill_their_own_sequences(spark):
+    rows = [(i, 0, 1024) for i in range(500)] + [(i, 1, 512) for i in range(500)]
+    packed = pack(spark.createDataFrame(rows, "doc_id long, piece int, length long").repartition(5)).collect()
+    full = {r.sequence_id for r in packed if r.length == 1024}
+    halves = {r.sequence_id for r in packed if r.length == 512}
+    assert len(packed) == 1000 and len(full) == 500 and len(halves) == 250 and not full & halves
