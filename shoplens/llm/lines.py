@@ -14,6 +14,11 @@ SLOTS = 1 << 20
 _OTHER_SPACES = "\t\x0b\f\r"
 
 
+def text_key(text: Column) -> Column:
+    """Tells the texts of rows apart that share a doc_id."""
+    return F.hash(text, F.lit(1))
+
+
 def _line_sets(texts: DataFrame, min_words: int) -> DataFrame:
     """Every line that has a word, with the set of its words as 32-bit hashes.
 
@@ -22,10 +27,10 @@ def _line_sets(texts: DataFrame, min_words: int) -> DataFrame:
     Lines of fewer than ``min_words`` different words also have two hashes of
     their whole text, in which any space is as good as another.
     """
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    lines = texts.select("doc_id", text_key(F.col("text")).alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line", "content"))
     spaced = F.when(F.col("content").rlike(f"[{_OTHER_SPACES}]"), F.translate("content", _OTHER_SPACES, "    ")).otherwise(F.col("content"))
     words = F.array_distinct(F.transform(F.split(spaced, " "), lambda word: F.hash(word)))
-    sets = lines.select(F.struct("doc_id", "line").alias("place"), F.array_remove(words, F.hash(F.lit(""))).alias("words"), spaced.alias("spaced"))
+    sets = lines.select(F.struct("doc_id", "text_key", "line").alias("place"), F.array_remove(words, F.hash(F.lit(""))).alias("words"), spaced.alias("spaced"))
     whole = F.regexp_replace(F.trim("spaced"), " +", " ")
     short = F.size("words") < min_words
     keys = F.when(short, F.xxhash64(whole)).alias("key"), F.when(short, F.xxhash64(whole, F.lit(1))).alias("key2")
@@ -47,6 +52,16 @@ def _rarest_first(lines: DataFrame, rarity: DataFrame) -> DataFrame:
     return lines.withColumn("rarity", rarity.scalar()).select("place", F.sort_array(F.transform("words", ranked)).alias("words"))
 
 
+def _parities(words: Column) -> Column:
+    """64 bits, each of which tells whether an odd number of the words falls on it.
+
+    Every word in which two sets differ turns one bit, so they differ in at
+    least as many words as bits.
+    """
+    bit = lambda word: F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(F.lit(63)).cast("int"))
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(bit(word)))
+
+
 def _word(ranked: Column) -> Column:
     """The word's hash, the lower half of a number of ``_rarest_first``."""
     return F.shiftright(F.shiftleft(ranked, 32), 32).cast("int")
@@ -57,11 +72,20 @@ def _prefix_length(size: Column, percent: int) -> Column:
     return size - F.ceil(size * percent / 100).cast("int") + 2
 
 
-def _may_match(a_size, b_size, a_place, b_place, percent: int) -> Column:
-    """Length filter, and how many words can be common if the first or second common one is at these places."""
-    a_size, b_size, a_place, b_place = map(F.col, (a_size, b_size, a_place, b_place))
-    still = 1 + F.least(a_size - a_place, b_size - b_place)
-    return (100 * F.least(a_size, b_size) >= percent * F.greatest(a_size, b_size)) & ((100 + percent) * still >= percent * (a_size + b_size))
+def _may_match(percent: int) -> Column:
+    """Whether a line and an ``other`` one can be similar.
+
+    Checks their lengths, how many words can be common if the first or second
+    common one is at these places, and how many words differ at least.
+    """
+    size, other_size = F.col("size"), F.col("other_size")
+    still = 1 + F.least(size - F.col("at"), other_size - F.col("other_at"))
+    differing = F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits")))
+    return (
+        (100 * F.least(size, other_size) >= percent * F.greatest(size, other_size))
+        & ((100 + percent) * still >= percent * (size + other_size))
+        & ((100 + percent) * differing <= (100 - percent) * (size + other_size))
+    )
 
 
 def repeated_lines(documents: DataFrame, percent: int = 80, min_words: int = 4) -> DataFrame:
@@ -74,8 +98,9 @@ def repeated_lines(documents: DataFrame, percent: int = 80, min_words: int = 4)
     same order; one without words matches nothing.
 
     Returns ``doc_id``, ``line`` (from 0), ``match_doc_id`` and ``match_line``
-    (one earlier line that it is similar to).  Rows without a doc_id or a text
-    take no part.  Rows that share a doc_id count as one document.
+    (one earlier line that it is similar to), and ``text_key``, which tells
+    rows apart that share a doc_id.  Rows without a doc_id or a text take no
+    part.  Repeated rows count as one document.
 
     Two similar sets share two of their rarest words, so lines meet by these.
     Words that occur once in the corpus are left out before anything is
@@ -93,22 +118,23 @@ def repeated_lines(documents: DataFrame, percent: int = 80, min_words: int = 4)
     keyed = staging.save(
         ranked.select(
             "place", F.size("words").alias("size"), F.xxhash64("words").alias("key"), F.xxhash64("words", F.lit(1)).alias("key2"),
+            _parities(F.col("words")).alias("bits"),
             F.transform(F.slice("words", 1, _prefix_length(F.size("words"), percent)), _word).alias("prefix"),
-        ).union(short.select("place", F.size("words"), "key", "key2", F.array().cast("array<int>"))),
+        ).union(short.select("place", F.size("words"), "key", "key2", F.lit(0).cast("long"), F.array().cast("array<int>"))),
         "keyed",
     )
     staging.free_shuffles()
-    firsts = keyed.where(F.size("prefix") > 0).groupBy("key", "key2").agg(F.min_by(F.struct("place", "size", "prefix"), "place").alias("line")).select("line.*")
+    firsts = keyed.where(F.size("prefix") > 0).groupBy("key", "key2").agg(F.min_by(F.struct("place", "size", "bits", "prefix"), "place").alias("line")).select("line.*")
     firsts = staging.save(firsts, "firsts")
     staging.free_shuffles()
-    postings = firsts.select("place", "size", F.posexplode("prefix").alias("at", "word"))
+    postings = firsts.select("place", "size", "bits", F.posexplode("prefix").alias("at", "word"))
     same_word = Window.partitionBy("word")
     by_size = same_word.orderBy("size")
     near_size = (100 * F.lag("size").over(by_size) >= percent * F.col("size")) | (100 * F.col("size") >= percent * F.lead("size").over(by_size))
     postings = staging.save(
         mostly_listed(postings, "word", words)
         .withColumn("near_size", near_size)
-        .withColumn("first", F.min(F.struct("place", "size", "at")).over(same_word))
+        .withColumn("first", F.min(F.struct("place", "size", "at", "bits")).over(same_word))
         .where("near_size")
         .drop("near_size"),
         "postings",
@@ -126,13 +152,13 @@ def repeated_lines(documents: DataFrame, percent: int = 80, min_words: int = 4)
         shared = F.size(F.array_intersect("words", "other_words"))
         return both.where(100 * shared >= percent * (F.size("words") + F.size("other_words") - shared)).select("place", "other")
 
-    other = F.col("first.place").alias("other"), F.col("first.size").alias("other_size"), F.col("first.at").alias("other_at")
-    with_first = postings.where(F.col("first.place") < F.col("place")).select("place", "size", "at", *other)
-    with_first = with_first.where(_may_match("size", "other_size", "at", "other_at", percent)).select("place", "other")
+    other = [F.col(f"first.{c}").alias(f"other_{c}") for c in ("size", "at", "bits")]
+    with_first = postings.where(F.col("first.place") < F.col("place")).select("place", "size", "at", "bits", F.col("first.place").alias("other"), *other)
+    with_first = with_first.where(_may_match(percent)).select("place", "other")
     found = staging.save(similar(with_first), "found")
-    rest = postings.join(found.select("place").distinct(), "place", "left_anti").select("word", "place", "size", "at")
-    earlier = postings.select("word", F.col("place").alias("other"), F.col("size").alias("other_size"), F.col("at").alias("other_at"))
-    meeting = rest.join(earlier, "word").where((F.col("other") < F.col("place")) & _may_match("size", "other_size", "at", "other_at", percent))
+    rest = postings.join(found.select("place").distinct(), "place", "left_anti").select("word", "place", "size", "at", "bits")
+    earlier = postings.select("word", F.col("place").alias("other"), *(F.col(c).alias(f"other_{c}") for c in ("size", "at", "bits")))
+    meeting = rest.join(earlier, "word").where((F.col("other") < F.col("place")) & _may_match(percent))
     meeting = meeting.groupBy("place", "other").count().where("count > 1")
     more = staging.save(similar(meeting.select("place", "other").join(with_first, ["place", "other"], "left_anti")), "found")
     found = found.union(more)
@@ -159,13 +185,14 @@ def without_repeated_lines(documents: DataFrame, percent: int = 80, min_words: i
     their matches as ``repeated_lines`` returns them; columns of these names
     are replaced.  A null text stays null and has no lines.
     """
-    removed = repeated_lines(documents, percent, min_words).groupBy("doc_id").agg(
+    removed = repeated_lines(documents, percent, min_words).groupBy("doc_id", F.col("text_key").alias("_text_key")).agg(
         F.sort_array(F.collect_set(F.struct("line", "match_doc_id", "match_line"))).alias("repeated")
     )
     documents = documents.drop("n_lines", "repeated").withColumn("text", F.col("text").cast("string"))
+    keyed = documents.withColumn("_text_key", text_key(F.col("text")))
     every = F.sequence(F.lit(0), F.size("_lines") - 1)
     kept = F.transform(F.array_except(every, F.col("repeated.line")), lambda line: F.get("_lines", line))
-    found = documents.join(removed, "doc_id", "left").withColumn("_lines", F.split("text", "\n"))
+    found = keyed.join(removed, ["doc_id", "_text_key"], "left").withColumn("_lines", F.split("text", "\n"))
     return found.select(
         *(F.col(c) for c in documents.columns if c != "text"),
         F.when(F.col("repeated").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),

@@ -71,3 +71,10 @@ def test_exact_repeats_of_short_lines_go(spark):
 def test_empty_table(spark):
     assert without_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
     assert without_repeated_lines(spark.createDataFrame([(1, None)], SCHEMA)).count() == 1
+
+
+def test_rows_that_share_a_doc_id_keep_their_own_lines(spark):
+    rows = [(1, "a first line of words"), (2, "the only line here, seen once"), (2, "a first line of words\nanother one that is new"), (2, "a first line of words\nanother one that is new")]
+    got = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id, r.text) for r in got.collect()) == [
+        (1, "a first line of words"), (2, "another one that is new"), (2, "another one that is new"), (2, "the only line here, seen once")]
