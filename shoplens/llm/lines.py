@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.window import Window
 
@@ -12,6 +15,8 @@ from shoplens.llm.staging import Staging
 SLOTS = 1 << 20
 #: What separates words besides a space; lines have no line feeds.
 _OTHER_SPACES = "\t\x0b\f\r"
+#: Lines meet by a part of their words at a time, so that only this part's lists lie on the disks at once.
+PASSES = 4
 
 
 def text_key(text: Column) -> Column:
@@ -68,15 +73,15 @@ def _word(ranked: Column) -> Column:
 
 
 def _prefix_length(size: Column, percent: int) -> Column:
-    """Two sets this similar share at least two of so many of their rarest words."""
-    return size - F.ceil(size * percent / 100).cast("int") + 2
+    """Two sets this similar share at least one of so many of their rarest words."""
+    return size - F.ceil(size * percent / 100).cast("int") + 1
 
 
 def _may_match(percent: int) -> Column:
     """Whether a line and an ``other`` one can be similar.
 
-    Checks their lengths, how many words can be common if the first or second
-    common one is at these places, and how many words differ at least.
+    Checks their lengths, how many words can be common if the first common one
+    is at these places, and how many words differ at least.
     """
     size, other_size = F.col("size"), F.col("other_size")
     still = 1 + F.least(size - F.col("at"), other_size - F.col("other_at"))
@@ -102,7 +107,7 @@ def repeated_lines(documents: DataFrame, percent: int = 80, min_words: int = 4)
     rows apart that share a doc_id.  Rows without a doc_id or a text take no
     part.  Repeated rows count as one document.
 
-    Two similar sets share two of their rarest words, so lines meet by these.
+    Two similar sets share one of their rarest words, so lines meet by these.
     Words that occur once in the corpus are left out before anything is
     shuffled.  Equal sets count once.  Each line meets the first line of its
     words before all others; only lines that are not similar to that one meet
@@ -114,6 +119,7 @@ def repeated_lines(documents: DataFrame, percent: int = 80, min_words: int = 4)
     lines, short = every.where("key IS NULL").select("place", "words"), every.where("key IS NOT NULL")
     words = lines.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
     words = staging.save(words.where("n > 1"), "words")
+    staging.free_shuffles()
     ranked = _rarest_first(lines, staging.save(_rarity(words), "rarity"))
     keyed = staging.save(
         ranked.select(
@@ -123,46 +129,45 @@ def repeated_lines(documents: DataFrame, percent: int = 80, min_words: int = 4)
         ).union(short.select("place", F.size("words"), "key", "key2", F.lit(0).cast("long"), F.array().cast("array<int>"))),
         "keyed",
     )
+    staging.drop(every)
     staging.free_shuffles()
     firsts = keyed.where(F.size("prefix") > 0).groupBy("key", "key2").agg(F.min_by(F.struct("place", "size", "bits", "prefix"), "place").alias("line")).select("line.*")
     firsts = staging.save(firsts, "firsts")
     staging.free_shuffles()
-    postings = firsts.select("place", "size", "bits", F.posexplode("prefix").alias("at", "word"))
-    same_word = Window.partitionBy("word")
-    by_size = same_word.orderBy("size")
-    near_size = (100 * F.lag("size").over(by_size) >= percent * F.col("size")) | (100 * F.col("size") >= percent * F.lead("size").over(by_size))
-    postings = staging.save(
-        mostly_listed(postings, "word", words)
-        .withColumn("near_size", near_size)
-        .withColumn("first", F.min(F.struct("place", "size", "at", "bits")).over(same_word))
-        .where("near_size")
-        .drop("near_size"),
-        "postings",
-    )
-    staging.drop(firsts)
-    staging.drop(words)
-    staging.free_shuffles()
 
-    def similar(pairs: DataFrame) -> DataFrame:
-        """Of pairs (place, other), those whose full sets are similar."""
-        pairs = staging.save(pairs.distinct(), "pairs")
-        staging.free_shuffles()
-        one, other = mostly_listed(lines, "place", pairs), mostly_listed(lines, "place", pairs.select(F.col("other").alias("place")))
-        both = pairs.join(one, "place").join(other.toDF("other", "other_words"), "other")
+    def similar(meet: Callable[[DataFrame], DataFrame], met: DataFrame) -> DataFrame:
+        """Of the pairs (place, other) that ``meet`` makes of the words of ``met``, those whose full sets are similar."""
+        parts = []
+        for part in range(PASSES):
+            postings = met.select(*(c for c in met.columns if c != "prefix"), F.posexplode("prefix").alias("at", "word"))
+            postings = mostly_listed(postings.where(F.pmod("word", F.lit(PASSES)) == part), "word", words)
+            parts.append(staging.save(meet(postings).where(_may_match(percent)).select("place", "other").distinct(), "pairs"))
+            staging.free_shuffles()
+        pairs = staging.save(reduce(DataFrame.union, parts).distinct(), "pairs")
+        ends = pairs.select("place").union(pairs.select("other")).distinct()
+        sets = _line_sets(mostly_listed(texts, "doc_id", ends.select("place.doc_id")), min_words).select("place", "words")
+        sets = staging.save(mostly_listed(sets, "place", ends), "sets")
+        both = pairs.join(sets, "place").join(sets.toDF("other", "other_words"), "other")
         shared = F.size(F.array_intersect("words", "other_words"))
-        return both.where(100 * shared >= percent * (F.size("words") + F.size("other_words") - shared)).select("place", "other")
-
-    other = [F.col(f"first.{c}").alias(f"other_{c}") for c in ("size", "at", "bits")]
-    with_first = postings.where(F.col("first.place") < F.col("place")).select("place", "size", "at", "bits", F.col("first.place").alias("other"), *other)
-    with_first = with_first.where(_may_match(percent)).select("place", "other")
-    found = staging.save(similar(with_first), "found")
-    rest = postings.join(found.select("place").distinct(), "place", "left_anti").select("word", "place", "size", "at", "bits")
-    earlier = postings.select("word", F.col("place").alias("other"), *(F.col(c).alias(f"other_{c}") for c in ("size", "at", "bits")))
-    meeting = rest.join(earlier, "word").where((F.col("other") < F.col("place")) & _may_match(percent))
-    meeting = meeting.groupBy("place", "other").count().where("count > 1")
-    more = staging.save(similar(meeting.select("place", "other").join(with_first, ["place", "other"], "left_anti")), "found")
-    found = found.union(more)
-    for table in (every, postings):
+        enough = 100 * shared >= percent * (F.size("words") + F.size("other_words") - shared)
+        return staging.save(both.where(enough).select("place", "other"), "found")
+
+    def with_first(postings: DataFrame) -> DataFrame:
+        first = F.min(F.struct("place", "size", "at", "bits")).over(Window.partitionBy("word"))
+        met = postings.withColumn("first", first).where(F.col("first.place") < F.col("place"))
+        return met.select("*", F.col("first.place").alias("other"), *(F.col(f"first.{c}").alias(f"other_{c}") for c in ("size", "at", "bits")))
+
+    def with_earlier(postings: DataFrame) -> DataFrame:
+        earlier = postings.select("word", F.col("place").alias("other"), *(F.col(c).alias(f"other_{c}") for c in ("size", "at", "bits")))
+        return postings.where("open").join(earlier, "word").where(F.col("other") < F.col("place"))
+
+    found = similar(with_first, firsts)
+    settled = found.select("place", F.lit(False).alias("open")).distinct()
+    marked = staging.save(firsts.join(settled, "place", "left").withColumn("open", F.coalesce("open", F.lit(True))), "marked")
+    staging.drop(firsts)
+    staging.free_shuffles()
+    found = found.union(similar(with_earlier, marked))
+    for table in (words, marked):
         staging.drop(table)
     staging.free_shuffles()
 
