@@ -46,10 +46,16 @@ def count_rate(part: Column | str, whole: Column | str) -> Column:
     A rate that lands on half a hundredth is rounded up, which a division of
     doubles can miss (201 of 20,000 is 1.005 and gives 1.01).
     """
-    n, d = _col(part).cast("decimal(20,0)"), _col(whole).cast("decimal(20,0)")
-    doubled = (F.lit(20000).cast("decimal(5,0)") * n + d).cast("decimal(30,0)")
-    hundredths = F.floor(F.try_divide(doubled - F.pmod(doubled, F.nullif(2 * d, F.lit(0))), 2 * d))
-    return hundredths.cast("double") / F.lit(100.0)
+    n = F.lit(10000).cast("decimal(5,0)") * _col(part).cast("decimal(20,0)")
+    return rounded_quotient(n, whole).cast("double") / F.lit(100.0)
+
+
+def rounded_quotient(n: Column | str, d: Column | str) -> Column:
+    """``n / d`` of whole numbers, rounded half away from zero; NULL when ``d`` is 0 or NULL."""
+    n, d = _col(n).cast("decimal(28,0)"), _col(d).cast("decimal(28,0)")
+    doubled = 2 * F.abs(n) + F.abs(d)
+    size = F.floor(F.try_divide(doubled - F.pmod(doubled, F.nullif(2 * F.abs(d), F.lit(0))), 2 * F.abs(d)))
+    return F.when((n < 0) != (d < 0), -size).otherwise(size)
 
 
 def exact_money(x: Column | str) -> Column:

@@ -241,3 +241,39 @@ def consecutive_month_growth(kpis: DataFrame) -> DataFrame:
         pct(F.col("active_users") - F.col("p_users"), "p_users").alias("active_user_growth_pct"),
         r2(F.col("session_cart_to_purchase_rate_pct") - F.col("p_c2p")).alias("cart_to_purchase_rate_change_pp"),
     )
+
+
+def conversion_mix_shift(levels: dict[str, tuple[DataFrame, str]], periods: Periods = Periods()) -> DataFrame:
+    """Each segment's part in a change of cart-to-purchase conversion, by its share of carts and by its own rate.
+
+    ``levels`` maps a level to its performance table and segment column.  The
+    mix effect is what a segment's new share of carts would have done at its old
+    rate, against the level's; the rate effect is the rest.  Over a level both
+    add up to the change of its conversion.
+    """
+    month, (base, current) = F.col(periods.period_column), (periods.base_prefix, periods.current_prefix)
+    in_month = {base: month == periods.base, current: month == periods.current}
+    steps = {"carts": "sessions_cart_after_view", "bought": "sessions_purchase_after_cart"}
+    sums = {f"{side}{name}": F.coalesce(F.sum(F.when(when, F.col(column))), F.lit(0)) for side, when in in_month.items() for name, column in steps.items()}
+    per_level = [
+        perf.filter(month.isin(periods.base, periods.current))
+        .groupBy(F.lit(level).alias("level"), F.col(key).alias("segment"))
+        .agg(*[total.alias(name) for name, total in sums.items()])
+        for level, (perf, key) in levels.items()
+    ]
+    segments = per_level[0]
+    for other in per_level[1:]:
+        segments = segments.unionByName(other)
+    totals = segments.groupBy("level").agg(*[F.sum(name).cast("double").alias(f"all_{name}") for name in sums])
+    part = lambda n, d: F.try_divide(F.col(n).cast("double"), F.col(d).cast("double"))
+    old_share, new_share = part(f"{base}carts", f"all_{base}carts"), part(f"{current}carts", f"all_{current}carts")
+    overall = part(f"all_{base}bought", f"all_{base}carts")
+    rate = F.coalesce(part(f"{base}bought", f"{base}carts"), overall)
+    moved = new_share - old_share
+    change = part(f"{current}bought", f"all_{current}carts") - part(f"{base}bought", f"all_{base}carts")
+    shown = lambda x: F.round(100 * x, 4) + F.lit(0.0)
+    return segments.join(totals, "level").select(
+        "level", "segment",
+        shown(old_share).alias(f"{base}cart_share_pct"), shown(new_share).alias(f"{current}cart_share_pct"),
+        shown(moved * (rate - overall)).alias("mix_effect_pp"), shown(change - moved * rate).alias("rate_effect_pp"),
+    )

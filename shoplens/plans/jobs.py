@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import profile
+from shoplens.operators import products, profile
 from shoplens.operators.clean import clean_events, rejected_events, summarize_rejections
 from shoplens.operators.stage import stage_events
 from shoplens.operators.compare import Periods
@@ -32,6 +32,13 @@ def prepare_clean_events(spark: SparkSession, raw_paths: list[str], store_path:
     return read_clean_events(spark, store_path)
 
 
+def fill_missing_attributes(spark: SparkSession, store_path: str, filled_path: str) -> DataFrame:
+    """Store the clean events with missing product attributes filled, by month; the clean store stays as it is."""
+    filled = products.with_filled_attributes(read_clean_events(spark, store_path))
+    write_table(spark, filled, filled_path, partition_by=("event_month",))
+    return spark.read.schema(filled.schema).parquet(filled_path).select(*filled.columns)
+
+
 def refresh_clean_months(spark: SparkSession, raw_paths: list[str], store_path: str,
                          delivered_months: list[str]) -> DataFrame:
     """Merge a raw delivery into an existing clean store, replacing the delivered months."""

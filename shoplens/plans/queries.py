@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import carts, duplicates, estimates, funnel, insights, profile, retention, stage
+from shoplens.operators import carts, duplicates, estimates, funnel, insights, products, profile, retention, stage
 from shoplens.operators.clean import merge_delivery
 from shoplens.plans import jobs, marts, reports
 from shoplens.plans.inputs import (
@@ -256,6 +256,14 @@ def conversion_change_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
                                       "cart_to_purchase_rate_change_pp")
 
 
+def conversion_mix_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether conversion changed because carts moved between segments or because segments convert differently."""
+    keys = {"category": "category_l1", "smartphone_brand": "brand", "smartphone_price_band": "price_band"}
+    perf = marts.performance_marts(clean_events_of(spark, data_dir), [f"monthly_{level}_performance" for level in keys])
+    return insights.conversion_mix_shift(
+        {level.removeprefix("smartphone_"): (perf[f"monthly_{level}_performance"], key) for level, key in keys.items()})
+
+
 def growth_driver_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest revenue-growth contributor at each drill-down level.
 
@@ -304,6 +312,21 @@ def product_cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
     return carts.product_cart_abandonment(clean_events_of(spark, data_dir))
 
 
+def delayed_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carts bought in their session, within a week after it, or never, per month and price band."""
+    return carts.delayed_purchases(clean_events_of(spark, data_dir))
+
+
+def product_price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's price changes over the whole clean history, with its traffic at each price."""
+    return products.product_price_periods(refreshed_store_rows(spark, data_dir))
+
+
+def product_revenue_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's revenue change by units sold, price level and products that came or went."""
+    return products.product_revenue_drivers(clean_events_of(spark, data_dir))
+
+
 def duplicate_event_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and revenue per month with and without re-fired and re-sent events."""
     return duplicates.duplicate_event_impact([clean_events_of(spark, data_dir, (feed,)) for feed in RAW_FEEDS])
@@ -428,6 +451,13 @@ def prepare_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.prepare_clean_events(spark, raw_feed_paths(data_dir), f"{out}/clean_events")
 
 
+def fill_missing_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean both raw feeds into a store and store its events once more with missing brands and categories filled."""
+    out = run_folder(spark, "fill_missing_attributes")
+    jobs.prepare_clean_events(spark, raw_feed_paths(data_dir), f"{out}/clean_events")
+    return jobs.fill_missing_attributes(spark, f"{out}/clean_events", f"{out}/filled_events")
+
+
 def refresh_clean_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archive as a store, merge the new deliveries for October and November 2019, return the store."""
     out = run_folder(spark, "refresh_clean_months")
