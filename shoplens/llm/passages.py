@@ -21,6 +21,9 @@ SHINGLE = 5
 SIZE = PARAGRAPH - SHINGLE + 1
 #: Words kept of a paragraph and its surroundings; a shared run that goes on for longer holds another paragraph.
 WIDTH = PARAGRAPH + 2 * REACH
+#: MinHash signature of a paragraph: paragraphs meet if they agree on all rows of a band.
+BANDS, ROWS = 4, 2
+_SEEDS = np.random.default_rng(5).integers(1, 2**63, (BANDS, ROWS), dtype=np.uint64)
 _NONE = np.uint64(2**64 - 1)
 #: What paragraphs that meet still look for: more shared words before or after the paragraph, or all of this and a first match.
 BEFORE, AFTER, ALL = 1, 2, 7
@@ -80,25 +83,37 @@ def _shingle_rows(around: np.ndarray) -> np.ndarray:
     return _numbered(np.append(shingles(words, SHINGLE), np.zeros(SHINGLE - 1, np.uint64)).reshape(-1, PARAGRAPH)[:, :SIZE])
 
 
-def _first_keys(percent: int):
-    """Each paragraph under its smallest shingles, of which similar paragraphs share one."""
-    n = _most_apart(percent) + 1
+def band_keys(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """One key for each band of the paragraphs that begin at ``starts``.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, starts, rows = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-            for row, words in enumerate(word_hashes(batch.column(1).to_pylist())):
-                begin, around = _paragraphs(words)
-                if len(begin):
-                    keys.append(np.partition(_shingle_rows(around), n - 1, axis=1)[:, :n].ravel())
-                    starts.append(np.repeat(begin, n))
-                    rows.append(np.full(n * len(begin), row))
-            keys, starts, rows = map(np.concatenate, (keys, starts, rows))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.view(np.int64)), batch.column(0).take(pa.array(rows)), pa.array(starts.astype(np.int32))], ["key", "doc_id", "start"]
-            )
+    A coordinate of the signature is the smallest of a paragraph's shingles
+    under its own hash, found for all places of the text at once.  Two
+    paragraphs that are 80 % similar share a key in 98 of 100 cases, equal ones always.
+    """
+    keys = np.empty((len(starts), BANDS), np.uint64)
+    for band, seeds in enumerate(_SEEDS):
+        key = np.full(len(starts), band, np.uint64)
+        for seed in seeds:
+            key = mix(key + _smallest(mix(hashes ^ seed), SIZE)[starts])
+        keys[:, band] = key
+    return keys
 
-    return run
+
+def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each paragraph under the keys of its bands."""
+    for batch in batches:
+        keys, starts, rows = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for row, words in enumerate(word_hashes(batch.column(1).to_pylist())):
+            if len(words) >= PARAGRAPH:
+                hashes = shingles(words, SHINGLE)
+                begin = paragraph_starts(hashes)
+                keys.append(band_keys(hashes, begin).ravel())
+                starts.append(np.repeat(begin, BANDS))
+                rows.append(np.full(BANDS * len(begin), row))
+        keys, starts, rows = map(np.concatenate, (keys, starts, rows))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(keys.view(np.int64)), batch.column(0).take(pa.array(rows)), pa.array(starts.astype(np.int32))], ["key", "doc_id", "start"]
+        )
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,26 +221,27 @@ def repeated_passages(documents: DataFrame, percent: int = 80) -> DataFrame:
     Documents without such a passage have no row.  Rows without a doc_id or a
     text take no part; rows that share a doc_id count as one document.
 
-    Each paragraph meets only the first one of its keys.  Those that this
-    leaves open get new keys from what the first one lacks and meet again, so
-    no pair is missed and no group is compared pair by pair.
+    MinHash bands bring similar paragraphs together, and their shingles are
+    then compared in full.  Each paragraph meets only the first one of its
+    bands.  Those that this leaves open get new keys from what the first one
+    lacks and meet again, so a crowded band is never compared pair by pair.
     """
     staging = Staging(documents, "passages")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).dropna()
-    keys = texts.mapInArrow(_first_keys(percent), "key long, doc_id long, start int")
+    keys = texts.mapInArrow(_banded, "key long, doc_id long, start int")
     pairs = staging.save(_with_first(keys.withColumn("sought", F.lit(ALL))), "pairs")
     staging.free_shuffles()
 
-    ends = pairs.select("node").union(pairs.select("other")).distinct()
-    listed = mostly_listed(texts, "doc_id", ends.select("node.doc_id"))
+    listed = mostly_listed(texts, "doc_id", pairs.select("node.doc_id").union(pairs.select("other.doc_id")))
     around = listed.mapInArrow(_surroundings, "doc_id long, start int, words binary").select(F.struct("doc_id", "start").alias("node"), "words")
-    around = staging.save(mostly_listed(around, "node", ends), "surroundings")
-    staging.free_shuffles()
-
-    links = None
+    read = links = None
     while links is None or not pairs.isEmpty():
-        one, other = (mostly_listed(around, "node", pairs.select(F.col(end).alias("node"))) for end in ("node", "other"))
-        both = pairs.join(one, "node").join(other.toDF("other", "other_words"), "other").select("node", "other", "sought", "words", "other_words")
+        # Only paragraphs that still meet another one are read again.
+        around = staging.save(mostly_listed(around, "node", pairs.select("node").union(pairs.select("other"))), "surroundings")
+        if read is not None:
+            staging.drop(read)
+        read = around
+        both = pairs.join(around, "node").join(around.toDF("other", "other_words"), "other").select("node", "other", "sought", "words", "other_words")
         compared = staging.save(both.mapInArrow(_compare(percent), _COMPARED), "compared")
         staging.drop(pairs)
         across = compared.where("node.doc_id <> other.doc_id")
