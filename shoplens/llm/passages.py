@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ _SEEDS = np.random.default_rng(5).integers(1, 2**63, (BANDS, ROWS), dtype=np.uin
 _NONE = np.uint64(2**64 - 1)
 #: What paragraphs that meet still look for: more shared words before or after the paragraph, or all of this and a first match.
 BEFORE, AFTER, ALL = 1, 2, 7
+#: Shares in which pairs are compared, one after the other, so that only one share's words lie in shuffle files at a time.
+SHARES = 4
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -205,6 +208,13 @@ def _with_first(keys: DataFrame) -> DataFrame:
     return met.groupBy(place.alias("node"), "other").agg(F.bit_or("sought").alias("sought"))
 
 
+def _with_words(pairs: DataFrame, around: DataFrame) -> DataFrame:
+    """Pairs with the words of both paragraphs; few are first ones, so only theirs travel for that side."""
+    others = mostly_listed(around.toDF("other", "other_words"), "other", pairs)
+    both = pairs.join(mostly_listed(around, "node", pairs), "node").join(others, "other")
+    return both.select("node", "other", "sought", "words", "other_words")
+
+
 def repeated_passages(documents: DataFrame, percent: int = 80) -> DataFrame:
     """Passages that also stand in an earlier document, to be removed.
 
@@ -241,8 +251,12 @@ def repeated_passages(documents: DataFrame, percent: int = 80) -> DataFrame:
         if read is not None:
             staging.drop(read)
         read = around
-        both = pairs.join(around, "node").join(around.toDF("other", "other_words"), "other").select("node", "other", "sought", "words", "other_words")
-        compared = staging.save(both.mapInArrow(_compare(percent), _COMPARED), "compared")
+        shares = []
+        for share in range(SHARES):
+            some = pairs.where(F.pmod(F.xxhash64("other"), F.lit(SHARES)) == share)
+            shares.append(staging.save(_with_words(some, around).mapInArrow(_compare(percent), _COMPARED), "compared"))
+            staging.free_shuffles()
+        compared = reduce(DataFrame.union, shares)
         staging.drop(pairs)
         across = compared.where("node.doc_id <> other.doc_id")
         found = across.where("similar").select("node", "other", "begin", "end")
