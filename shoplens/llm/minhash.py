@@ -64,8 +64,8 @@ def _describe(words: int, bands: int, rows: int):
                 sets.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
                 keys.append(hasher.band_keys(shingles) if len(shingles) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_key", "bands"],
+                [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
+                ["doc_id", "text_hash", "n_shingles", "set_key", "bands"],
             )
 
     return run
@@ -196,11 +196,27 @@ def near_duplicates(
     only if it has none.  Rows that share a doc_id are each judged by their own
     text.  An empty table gives an empty result.
     """
+    return _grouped(documents, words, percent, bands, rows).drop("text_hash")
+
+
+def without_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """One document of every group that ``near_duplicates`` finds, with all columns.
+
+    Rows that share a doc_id stay or go by their own text; equal rows and rows without a doc_id all stay.
+    """
+    copies = _grouped(documents, words, percent).where("NOT kept").select("doc_id", "text_hash").distinct().toDF("copy_id", "copy_hash")
+    same_row = (documents["doc_id"] == copies["copy_id"]) & (F.xxhash64(documents["text"].cast("string")) == copies["copy_hash"])
+    return documents.join(copies, same_row, "left_anti")
+
+
+def _grouped(documents: DataFrame, words: int, percent: int, bands: int = 40, rows: int = 6) -> DataFrame:
+    """The rows of ``near_duplicates``, each with a hash of its text."""
     staging = Staging(documents, "near-duplicates")
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    hashed = documents.withColumn("text_hash", F.xxhash64("text"))
     described = staging.save(
-        documents.mapInArrow(
-            _describe(words, bands, rows), "doc_id long, n_shingles long, set_key binary, bands array<long>"
+        hashed.mapInArrow(
+            _describe(words, bands, rows), "doc_id long, text_hash long, n_shingles long, set_key binary, bands array<long>"
         ),
         "described",
     )
@@ -229,6 +245,6 @@ def near_duplicates(
     same = described.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first"))
     named = groups.label(described.drop("bands").join(same, "set_key", "left").withColumn("first", F.coalesce("first", "doc_id")), "first", "component_id")
     return named.select(
-        "doc_id", "n_shingles", "component_id",
+        "doc_id", "text_hash", "n_shingles", "component_id",
         F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull()).alias("kept"),
     )

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from shoplens.llm import minhash
-from shoplens.llm.minhash import CirculantMinHash, near_duplicates
+from shoplens.llm.minhash import CirculantMinHash, near_duplicates, without_near_duplicates
 from shoplens.llm.words import shingle_sets, word_hashes
 
 SCHEMA = "doc_id long, text string"
@@ -92,3 +92,11 @@ def test_odd_rows(spark):
         [(None, 2, 3, False), (3, 2, 3, True), (3, 2, 3, True), (4, 0, 4, True), (None, 0, None, True), (None, 1, None, True)], key=str
     )
     assert near_duplicates(table.limit(0)).count() == 0
+
+
+def test_rows_that_share_a_doc_id_go_by_their_own_text(spark):
+    copied, other = (" ".join(f"{name}{i}" for i in range(40)) for name in "ab")
+    rows = [(1, copied, "x"), (2, copied, "y"), (2, other, "z"), (3, None, "x"), (None, copied, None)]
+    table = spark.createDataFrame(rows, SCHEMA + ", copy_hash string")
+    assert {tuple(r) for r in without_near_duplicates(table).collect()} == {row for row in rows if row[2] != "y"}
+    assert without_near_duplicates(table.limit(0)).count() == 0
