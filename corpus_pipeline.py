@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shoplens.llm.language import UNKNOWN, held_out, language_of, learn_languages
 from shoplens.llm.lines import without_repeated_lines
-from shoplens.llm.minhash import near_duplicates
+from shoplens.llm.minhash import without_near_duplicates
 from shoplens.llm.packing import pack
 from shoplens.llm.personal_data import without_personal_data
 from shoplens.llm.queries import END_ID, tokenizer_file
@@ -35,8 +35,7 @@ def with_new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every group of near copies."""
-    copies = near_duplicates(docs, words=5).where("NOT kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return without_near_duplicates(docs, words=5)
 
 
 def with_masked_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
