@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -251,12 +250,8 @@ def repeated_passages(documents: DataFrame, percent: int = 80) -> DataFrame:
         if read is not None:
             staging.drop(read)
         read = around
-        shares = []
-        for share in range(SHARES):
-            some = pairs.where(F.pmod(F.xxhash64("other"), F.lit(SHARES)) == share)
-            shares.append(staging.save(_with_words(some, around).mapInArrow(_compare(percent), _COMPARED), "compared"))
-            staging.free_shuffles()
-        compared = reduce(DataFrame.union, shares)
+        shares = (pairs.where(F.pmod(F.xxhash64("other"), F.lit(SHARES)) == share) for share in range(SHARES))
+        compared = staging.save_parts((_with_words(some, around).mapInArrow(_compare(percent), _COMPARED) for some in shares), "compared")
         staging.drop(pairs)
         across = compared.where("node.doc_id <> other.doc_id")
         found = across.where("similar").select("node", "other", "begin", "end")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
@@ -23,8 +24,18 @@ class Staging:
         self._saved: list[tuple[DataFrame, str]] = []
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
+        return self.save_parts([df], name)
+
+    def save_parts(self, parts: Iterable[DataFrame], name: str) -> DataFrame:
+        """One table from parts of the same columns, written one after the other.
+
+        The shuffle files of a part are freed before the next one begins.
+        """
         path = f"{self.folder}/{len(self._saved)}-{name}"
-        df.write.option("compression", "zstd").parquet(path)
+        for number, df in enumerate(parts):
+            if number:
+                self.free_shuffles()
+            df.write.mode("append").option("compression", "zstd").parquet(path)
         saved = self.spark.read.schema(df.schema).parquet(path)
         self._saved.append((saved, path))
         return saved
