@@ -20,6 +20,7 @@ from decimal import Decimal
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,6 +56,12 @@ DELTA_SCHEMA = T.StructType(
 )
 
 
+#: What identifies a member, and what each task adds up of its events.
+MEMBER = ["event_month", "grain", "member_id", "member_key"]
+EVENT_SUMS = ["total_events", "view_events", "cart_events", "purchase_events", "priced_purchases", "revenue_exact"]
+FIRST_TIMES = ["first_view", "first_cart", "first_purchase"]
+
+
 def _known(x) -> bool:
     return x is not None and not pd.isna(x)
 
@@ -77,8 +84,17 @@ def _earliest(current, times: np.ndarray):
     return first if not _known(current) or first < current else current
 
 
+def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the events of each member within a batch, so a hot member sends a few rows from a task, not all its events."""
+    wanted = [(name, "sum") for name in EVENT_SUMS] + [(name, "min") for name in FIRST_TIMES]
+    for batch in batches:
+        grouped = pa.Table.from_batches([batch]).group_by(MEMBER, use_threads=False).aggregate(wanted)
+        ordered = grouped.select([*MEMBER, *(f"{name}_{function}" for name, function in wanted)])
+        yield from ordered.rename_columns(batch.schema.names).cast(batch.schema).to_batches()
+
+
 def update_member(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold one member's new events into its state and emit the month's counter changes.
+    """Fold one member's new events, added up by task, into its state and emit the month's counter changes.
 
     Only the work its grain needs is done: event counts and revenue for a
     user, existence for a product, first-step times for a session.
@@ -89,40 +105,26 @@ def update_member(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     delta = dict.fromkeys(COUNTERS, 0)
     revenue = Decimal(0)
     new_member = int(old is None)
+    for pdf in batches:
+        if grain == USER:
+            for name in EVENT_SUMS[:-1]:
+                delta[name] += int(pdf[name].sum())
+            revenue += sum(pdf["revenue_exact"], Decimal(0))
+        elif grain == SESSION:
+            v, c, p = (_earliest(t, pdf[name].to_numpy(dtype="datetime64[us]")) for t, name in zip((v, c, p), FIRST_TIMES))
     if grain == USER:
-        for pdf in batches:
-            etype = pdf["etype"].to_numpy(dtype=object)
-            is_p = etype == "purchase"
-            delta["total_events"] += len(etype)
-            delta["view_events"] += int((etype == "view").sum())
-            delta["cart_events"] += int((etype == "cart").sum())
-            delta["purchase_events"] += int(is_p.sum())
-            if is_p.any():
-                bought = True
-                prices = pdf["price_exact"].to_numpy(dtype=object)[is_p]
-                known = [x for x in prices if x is not None and not pd.isna(x)]
-                delta["priced_purchases"] += len(known)
-                revenue += sum(known, Decimal(0))
+        had_bought, bought = bool(bought), bool(bought) or delta["purchase_events"] > 0
         if _known(member_id):
             delta["active_users"] = new_member
-            delta["purchasing_users"] = int(bought) - int(bool(old[3]) if old is not None else False)
+            delta["purchasing_users"] = int(bought) - int(had_bought)
     elif grain == PRODUCT:
-        for _ in batches:
-            pass
         if _known(member_id):
             delta["active_products"] = new_member
-    else:
-        for pdf in batches:
-            etype = pdf["etype"].to_numpy(dtype=object)
-            ts = pdf["ts"].to_numpy(dtype="datetime64[us]")
-            v = _earliest(v, ts[etype == "view"])
-            c = _earliest(c, ts[etype == "cart"])
-            p = _earliest(p, ts[etype == "purchase"])
-        if member_key is not None:
-            delta["active_sessions"] = new_member
-            before = _flags(*old[:3]) if old is not None else (0, 0, 0, 0, 0)
-            for name, after, was in zip(FUNNEL_COUNT_COLUMNS, _flags(v, c, p), before):
-                delta[name] = after - was
+    elif member_key is not None:
+        delta["active_sessions"] = new_member
+        before = _flags(*old[:3]) if old is not None else (0, 0, 0, 0, 0)
+        for name, after, was in zip(FUNNEL_COUNT_COLUMNS, _flags(v, c, p), before):
+            delta[name] = after - was
     state.update((v, c, p, bought))
     yield pd.DataFrame({"event_month": [month], **{k: [x] for k, x in delta.items()}, "revenue_exact": [revenue]})
 
@@ -130,13 +132,24 @@ def update_member(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 def member_deltas(clean: DataFrame) -> DataFrame:
     """Streaming per-member counter changes of clean events (stateful).
 
-    The state-update function is shipped to the Python workers by value, so
-    the job runs on executors where this package is not installed.
+    Each task first adds up its events by member, so a product or user that
+    has a large share of the traffic reaches its state as a few rows.  The
+    functions are shipped to the Python workers by value, so the job runs on
+    executors where this package is not installed.
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     members = grain_rows(clean.select("event_month", "event_ts", "event_type", "user_id", "user_session",
                                       "product_id", "price"), ["event_month"])
-    return members.groupBy("event_month", "grain", "member_id", "member_key").applyInPandasWithState(
+    steps = {name: F.col("etype") == name for name in ("view", "cart", "purchase")}
+    paid = F.when(steps["purchase"], F.col("price_exact"))
+    sums = [F.lit(1), *(F.coalesce(step, F.lit(False)) for step in steps.values()), paid.isNotNull()]
+    partial = members.select(
+        *MEMBER,
+        *[n.cast("bigint").alias(name) for name, n in zip(EVENT_SUMS, sums)],
+        F.coalesce(paid, F.lit(0)).cast("decimal(28,4)").alias("revenue_exact"),
+        *[F.when(step, F.col("ts")).alias(name) for name, step in zip(FIRST_TIMES, steps.values())],
+    )
+    return partial.mapInArrow(_collapse, partial.schema).groupBy(*MEMBER).applyInPandasWithState(
         update_member, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
