@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.numeric import pct, r2
-from shoplens.operators.compare import Periods, exact_total
+from shoplens.operators.compare import Periods, exact_total, with_share
 from shoplens.session import materialized
 
 HEADLINE_METRICS = (
@@ -70,8 +70,7 @@ def funnel_change_summary(kpis: DataFrame, periods: Periods = Periods()) -> Data
 
 def growth_share(diag: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Each segment's signed share of the table's net revenue change."""
-    total = exact_total(diag, "revenue_delta")
-    return diag.select(*keys, "revenue_delta", pct("revenue_delta", total).alias(name))
+    return with_share(diag, "revenue_delta", name).select(*keys, "revenue_delta", name)
 
 
 def growth_concentration(diag: DataFrame, keys: Sequence[str], top_n: int, basis: str) -> DataFrame:
@@ -89,13 +88,13 @@ def growth_concentration(diag: DataFrame, keys: Sequence[str], top_n: int, basis
     delta = F.col("revenue_delta")
     basis_rows = diag.filter(delta > 0) if basis == "positive" else diag
     basis_total = basis_rows.select(_money_sum(delta)).scalar()
-    summary = top.agg(F.coalesce(_money_sum(delta), F.lit(0.0)).alias("top_delta"))
+    summary = top.agg(F.coalesce(_money_sum(delta), F.lit(0.0)).alias("top_delta")).withColumn("_total", basis_total)
     return summary.select(
         F.lit(top_n).cast("int").alias("top_n"),
         F.lit(basis).alias("basis"),
         r2("top_delta").alias("top_delta"),
-        r2(F.coalesce(basis_total, F.lit(0.0))).alias("basis_total"),
-        pct("top_delta", basis_total).alias("concentration_pct"),
+        r2(F.coalesce("_total", F.lit(0.0))).alias("basis_total"),
+        pct("top_delta", "_total").alias("concentration_pct"),
     )
 
 
@@ -124,10 +123,10 @@ def segment_group_rollup(groups: DataFrame, level: str, diag: DataFrame, key: st
         F.coalesce(_money_sum("nov_purchase_revenue"), F.lit(0.0)).alias("n"),
         F.coalesce(_money_sum("revenue_delta"), F.lit(0.0)).alias("d"),
     )
-    return sums.select(
+    totals = {"nov_total": exact_total(diag, "nov_purchase_revenue"), "delta_total": exact_total(diag, "revenue_delta")}
+    return sums.withColumns(totals).select(
         "group_label", "level",
-        *_rollup_columns(F.col("o"), F.col("n"), F.col("d"),
-                         exact_total(diag, "nov_purchase_revenue"), exact_total(diag, "revenue_delta")),
+        *_rollup_columns(F.col("o"), F.col("n"), F.col("d"), F.col("nov_total"), F.col("delta_total")),
     )
 
 

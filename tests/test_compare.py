@@ -1,4 +1,5 @@
 from shoplens.operators.compare import compare_periods, with_share
+from shoplens.operators.insights import segment_group_rollup
 from shoplens.operators.rankings import conversion_declines
 from shoplens.plans import marts
 
@@ -40,6 +41,16 @@ def test_growth_shares_and_missing_periods(spark):
     assert got["grows"].cart_to_purchase_rate_change_pp == 10.0
 
 
+def test_each_share_reads_its_total_once(spark):
+    d = compare_periods(_perf(spark, [("2019-10", "a", 100.0, 5, 1.0), ("2019-11", "a", 150.0, 5, 1.0)]), ["seg"])
+    d = with_share(with_share(d, "nov_purchase_revenue", "share"), "revenue_delta", "net_share")
+    groups = spark.createDataFrame([("first", "brand", "a")], "group_label string, level string, member string")
+    rollup = segment_group_rollup(groups, "brand", d, "seg")
+    plan = rollup._jdf.queryExecution().analyzed().toString()
+    assert plan.count("scalar-subquery#") < 40
+    assert [(r.nov_revenue_share_pct, r.net_growth_share_pct) for r in rollup.collect()] == [(100.0, 100.0)]
+
+
 def test_cancelling_deltas_give_null_net_share(spark):
     got = _diag(spark, [("2019-10", "a", 100.0, 5, 1.0), ("2019-11", "a", 150.0, 5, 1.0),
                         ("2019-10", "b", 150.0, 5, 1.0), ("2019-11", "b", 100.0, 5, 1.0)])
