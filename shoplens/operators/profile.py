@@ -186,7 +186,8 @@ def top_values(
         .filter(F.col("column_name").isin(text) | (F.col("_distinct") <= max_distinct))
         .select("column_name")
     )
-    counts = all_counts.join(eligible, "column_name")
+    # A row per field: broadcast, or the join would bring all values of a field into one task.
+    counts = all_counts.join(F.broadcast(eligible), "column_name")
     order = [F.desc("row_count"), F.col("value").asc_nulls_first()]
     bucket = F.pmod(F.xxhash64("value"), F.lit(buckets))
     local = counts.withColumn("_b", bucket).withColumn(

@@ -26,6 +26,16 @@ def test_performance_table_shuffles_twice(spark, data_root):
     assert text.count("FileScan parquet") == 2  # the two raw feeds, each read once
 
 
+def test_top_values_never_gather_a_field_in_one_task(spark, data_root):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = _plan(queries.top_values(spark, os.path.join(data_root, "sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "SortMergeJoin" not in text
+
+
 def test_comparison_aligns_periods_without_a_join(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     text = _plan(queries.category_mom_diagnostics(spark, folder))
