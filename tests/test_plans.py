@@ -26,6 +26,15 @@ def test_performance_table_shuffles_twice(spark, data_root):
     assert text.count("FileScan parquet") == 2  # the two raw feeds, each read once
 
 
+def test_members_are_not_shuffled_once_per_segmentation(spark, data_root):
+    from shoplens.plans import marts
+    from shoplens.plans.inputs import clean_events_of
+
+    text = _plan(marts.performance_by_segment(clean_events_of(spark, os.path.join(data_root, "sf0.001"))))
+    keys = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(keys) == 3 and not any("segmentation#" in line and "member_id#" in line for line in keys)
+
+
 def test_top_values_never_gather_a_field_in_one_task(spark, data_root):
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
