@@ -17,6 +17,8 @@ SLOTS = 1 << 20
 _OTHER_SPACES = "\t\x0b\f\r"
 #: Lines meet by a part of their words at a time, so that only this part's lists lie on the disks at once.
 PASSES = 4
+#: Numbers of 64 bits in which the words of a line leave a mark each; fewer can't tell lines of 100 words apart.
+MARKS = 4
 
 
 def text_key(text: Column) -> Column:
@@ -58,13 +60,15 @@ def _rarest_first(lines: DataFrame, rarity: DataFrame) -> DataFrame:
 
 
 def _parities(words: Column) -> Column:
-    """64 bits, each of which tells whether an odd number of the words falls on it.
-
-    Every word in which two sets differ turns one bit, so they differ in at
-    least as many words as bits.
-    """
+    """``MARKS`` times 64 bits, each of which tells whether an odd number of the words falls on it."""
     bit = lambda word: F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(F.lit(63)).cast("int"))
-    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(bit(word)))
+    part = lambda k: F.filter(words, lambda word: word.bitwiseAND(F.lit(64 * (MARKS - 1))) == 64 * k)
+    return F.array(*(F.aggregate(part(k), F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(bit(word))) for k in range(MARKS)))
+
+
+def _differing(bits: Column, other_bits: Column) -> Column:
+    """In how many words two sets differ at least, as every such word turns one of their ``_parities``."""
+    return reduce(Column.__add__, (F.bit_count(F.get(bits, F.lit(k)).bitwiseXOR(F.get(other_bits, F.lit(k)))) for k in range(MARKS)))
 
 
 def _word(ranked: Column) -> Column:
@@ -85,7 +89,7 @@ def _may_match(percent: int) -> Column:
     """
     size, other_size = F.col("size"), F.col("other_size")
     still = 1 + F.least(size - F.col("at"), other_size - F.col("other_at"))
-    differing = F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits")))
+    differing = _differing(F.col("bits"), F.col("other_bits"))
     return (
         (100 * F.least(size, other_size) >= percent * F.greatest(size, other_size))
         & ((100 + percent) * still >= percent * (size + other_size))
@@ -126,7 +130,7 @@ def repeated_lines(documents: DataFrame, percent: int = 80, min_words: int = 4)
             "place", F.size("words").alias("size"), F.xxhash64("words").alias("key"), F.xxhash64("words", F.lit(1)).alias("key2"),
             _parities(F.col("words")).alias("bits"),
             F.transform(F.slice("words", 1, _prefix_length(F.size("words"), percent)), _word).alias("prefix"),
-        ).union(short.select("place", F.size("words"), "key", "key2", F.lit(0).cast("long"), F.array().cast("array<int>"))),
+        ).union(short.select("place", F.size("words"), "key", "key2", F.array().cast("array<long>"), F.array().cast("array<int>"))),
         "keyed",
     )
     staging.drop(every)

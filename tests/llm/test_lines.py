@@ -1,7 +1,9 @@
 import random
 import re
 
-from shoplens.llm.lines import repeated_lines, without_repeated_lines
+from pyspark.sql import functions as F
+
+from shoplens.llm.lines import _differing, _parities, repeated_lines, without_repeated_lines
 
 SCHEMA = "doc_id long, text string"
 
@@ -78,3 +80,15 @@ def test_rows_that_share_a_doc_id_keep_their_own_lines(spark):
     got = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted((r.doc_id, r.text) for r in got.collect()) == [
         (1, "a first line of words"), (2, "another one that is new"), (2, "another one that is new"), (2, "the only line here, seen once")]
+
+
+def test_long_lines_are_told_apart_by_their_marks(spark):
+    rng = random.Random(4)
+    sets = [[rng.randrange(2**32) for _ in range(180)] for _ in range(40)]
+    rows = [(a, b, True) for a, b in zip(sets, sets[1:])] + [(a, a[:165] + b[:15], False) for a, b in zip(sets, sets[1:])]
+    differing = _differing(_parities(F.col("a")), _parities(F.col("b")))
+    found = spark.createDataFrame(rows, "a array<long>, b array<long>, unrelated boolean").select("a", "b", "unrelated", differing.alias("n")).collect()
+    for r in found:
+        assert r.n <= len(set(r.a) ^ set(r.b))
+        # Sets of 180 words that are 80 % similar differ in 40 at most.
+        assert (r.n > 40) == r.unrelated
