@@ -15,20 +15,15 @@ from shoplens.llm.staging import Staging
 from shoplens.llm.words import mix, shingles, word_hashes
 
 #: Words of a paragraph, and words within which one has to begin: a shared run of PARAGRAPH + REACH - 1 words shares one.
+#: Passages go on for up to REACH words beyond a paragraph; a shared run that goes on for longer holds another one.
 PARAGRAPH, REACH = 24, 24
 #: Words of a shingle, and shingles of a paragraph.
 SHINGLE = 5
 SIZE = PARAGRAPH - SHINGLE + 1
-#: Words kept of a paragraph and its surroundings; a shared run that goes on for longer holds another paragraph.
-WIDTH = PARAGRAPH + 2 * REACH
-#: MinHash signature of a paragraph: paragraphs meet if they agree on all rows of a band.
-BANDS, ROWS = 4, 2
-_SEEDS = np.random.default_rng(5).integers(1, 2**63, (BANDS, ROWS), dtype=np.uint64)
 _NONE = np.uint64(2**64 - 1)
-#: What paragraphs that meet still look for: more shared words before or after the paragraph, or all of this and a first match.
-BEFORE, AFTER, ALL = 1, 2, 7
-#: Shares in which pairs are compared, one after the other, so that only one share's words lie in shuffle files at a time.
-SHARES = 4
+_PLACE = np.uint64(2**32 - 1)
+#: Words of all texts that are worked on at a time.
+_CHUNK = 1 << 18
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -40,29 +35,24 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def paragraph_starts(hashes: np.ndarray) -> np.ndarray:
+def paragraph_starts(hashes: np.ndarray, ends: np.ndarray | None = None) -> np.ndarray:
     """Places where a paragraph begins, chosen by the text itself.
 
     The place of the smallest shingle within ``REACH`` words begins one, so
-    the same passage is cut the same way wherever it stands.
+    the same passage is cut the same way wherever it stands.  For several
+    texts in a row, ``ends`` has the place where each one ends.
     """
-    width = PARAGRAPH - SHINGLE + 1
-    places = np.arange(len(hashes) - width + 1)
-    if len(places) == 0:
-        return places
-    marked = (mix(hashes[: len(places)] + np.uint64(9)) & ~np.uint64(0xFFFFFFFF)) | places.astype(np.uint64)
-    return np.unique(_smallest(marked, min(REACH, len(places))) & np.uint64(0xFFFFFFFF)).astype(np.int64)
-
-
-def _numbered(rows: np.ndarray) -> np.ndarray:
-    """Rows of shingles in which one that recurs gets a new value each time, so all rows are sets of one size."""
-    ordered = np.sort(rows, axis=1)
-    again = (ordered[:, 1:] == ordered[:, :-1]).any(axis=1)
-    if again.any():
-        rows, some = rows.copy(), rows[again]
-        times = np.tril(some[:, :, None] == some[:, None, :], -1).sum(axis=2).astype(np.uint64)
-        rows[again] = np.where(times > 0, mix(some + times), some)
-    return rows
+    size = len(hashes) + SHINGLE - 1
+    ends = np.array([size]) if ends is None else ends
+    begins = np.append(0, ends[:-1])
+    left = np.repeat(ends, ends - begins) - np.arange(size)
+    places = np.flatnonzero(left >= PARAGRAPH)
+    marked = np.full(size + REACH - 1, _NONE)
+    marked[places] = (mix(hashes[places] + np.uint64(9)) & ~_PLACE) | places.astype(np.uint64)
+    # Between the last place of a text and the first of the next lie PARAGRAPH - 1 others, so no window sees both from a text's beginning.
+    whole = left >= PARAGRAPH + REACH - 1
+    whole[begins[ends - begins >= PARAGRAPH]] = True
+    return np.unique(_smallest(marked, REACH)[whole] & _PLACE).astype(np.int64)
 
 
 def _most_apart(percent: int) -> int:
@@ -70,148 +60,154 @@ def _most_apart(percent: int) -> int:
     return SIZE * (100 - percent) // (100 + percent)
 
 
-def _paragraphs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places where a text's paragraphs begin, and their words with the surroundings; 0 stands for no word."""
-    if len(words) < PARAGRAPH:
-        return np.empty(0, np.int64), np.empty((0, WIDTH), np.uint32)
-    short = np.maximum(words >> np.uint64(32), np.uint64(1)).astype(np.uint32)
-    starts = paragraph_starts(shingles(words, SHINGLE))
-    return starts, np.pad(short, REACH)[starts[:, None] + np.arange(WIDTH)]
-
-
-def _shingle_rows(around: np.ndarray) -> np.ndarray:
-    """The shingles of paragraphs given with their surroundings."""
-    words = around[:, REACH : REACH + PARAGRAPH].astype(np.uint64).ravel()
-    return _numbered(np.append(shingles(words, SHINGLE), np.zeros(SHINGLE - 1, np.uint64)).reshape(-1, PARAGRAPH)[:, :SIZE])
-
-
-def band_keys(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """One key for each band of the paragraphs that begin at ``starts``.
+def band_keys(hashes: np.ndarray, starts: np.ndarray, apart: int = _most_apart(80)) -> np.ndarray:
+    """For the paragraphs that begin at ``starts``, one key for each run of all but ``apart`` of their words.
 
-    A coordinate of the signature is the smallest of a paragraph's shingles
-    under its own hash, found for all places of the text at once.  Two
-    paragraphs that are 80 % similar share a key in 98 of 100 cases, equal ones always.
+    A changed word takes ``SHINGLE`` shingles from a paragraph, unless it is
+    one of the first or last.  So paragraphs that differ in fewer shingles
+    share a run of words, and those that share such a run are similar.
     """
-    keys = np.empty((len(starts), BANDS), np.uint64)
-    for band, seeds in enumerate(_SEEDS):
-        key = np.full(len(starts), band, np.uint64)
-        for seed in seeds:
-            key = mix(key + _smallest(mix(hashes ^ seed), SIZE)[starts])
-        keys[:, band] = key
+    last = PARAGRAPH - apart - SHINGLE
+    begins = starts[:, None] + np.arange(apart + 1)
+    keys = np.zeros(begins.shape, np.uint64)
+    for step in (*range(0, last, SHINGLE), last):
+        keys = mix(keys + hashes[begins + step])
     return keys
 
 
-def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each paragraph under the keys of its bands."""
-    for batch in batches:
-        keys, starts, rows = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for row, words in enumerate(word_hashes(batch.column(1).to_pylist())):
-            if len(words) >= PARAGRAPH:
-                hashes = shingles(words, SHINGLE)
-                begin = paragraph_starts(hashes)
-                keys.append(band_keys(hashes, begin).ravel())
-                starts.append(np.repeat(begin, BANDS))
-                rows.append(np.full(BANDS * len(begin), row))
-        keys, starts, rows = map(np.concatenate, (keys, starts, rows))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(keys.view(np.int64)), batch.column(0).take(pa.array(rows)), pa.array(starts.astype(np.int32))], ["key", "doc_id", "start"]
-        )
-
-
-def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words in and around every paragraph as bytes."""
-    for batch in batches:
-        around, starts, rows = [], [], []
-        for row, words in enumerate(word_hashes(batch.column(1).to_pylist())):
-            begin, found = _paragraphs(words)
-            around += [x.tobytes() for x in found]
-            starts += begin.tolist()
-            rows += [row] * len(begin)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(starts, pa.int32()), pa.array(around, pa.binary())], ["doc_id", "start", "words"]
-        )
-
-
-def _shared_run(a: np.ndarray, b: np.ndarray, at_a: np.ndarray, at_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each row, how many words agree from these places on, and the word of ``a`` that follows them (0: none)."""
-    steps = np.arange(WIDTH + 1)
-    from_a, from_b = (
-        np.take_along_axis(np.pad(x, ((0, 0), (0, 1))), np.minimum(at[:, None] + steps, WIDTH), axis=1) for x, at in ((a, at_a), (b, at_b))
-    )
-    length = np.argmin((from_a == from_b) & (from_a != 0), axis=1)
-    return length, from_a[np.arange(len(a)), length]
+def _paragraphs(texts: list[str], apart: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """For some texts at a time: all their words, and for each paragraph its text, the limits of that text, its start and its keys."""
+
+    def found(rows: list[int], parts: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+        words, ends = np.concatenate(parts), np.cumsum([len(part) for part in parts])
+        hashes = shingles(words, SHINGLE)
+        starts = paragraph_starts(hashes, ends)
+        text = np.searchsorted(ends, starts, "right")
+        return words, np.array(rows)[text], np.append(0, ends)[text], ends[text], starts, band_keys(hashes, starts, apart)
+
+    rows, parts, size = [], [], 0
+    for row, words in enumerate(word_hashes(texts)):
+        if len(words) >= PARAGRAPH:
+            rows.append(row)
+            parts.append(words)
+            size += len(words)
+        if size >= _CHUNK:
+            yield found(rows, parts)
+            rows, parts, size = [], [], 0
+    if rows:
+        yield found(rows, parts)
 
 
-def _lists(values: np.ndarray, there: np.ndarray) -> pa.Array:
-    """One list for each row, of the values that are there."""
-    offsets = np.concatenate([[0], np.cumsum(there.sum(axis=1))]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values[there].view(np.int64)))
+def _keyed(apart: int):
+    """Each paragraph under the keys of its runs, with the place in it where the run begins."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, rows, begins, _, starts, keys in _paragraphs(batch.column(1).to_pylist(), apart):
+                each = lambda values: np.repeat(values, apart + 1)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(keys.ravel().view(np.int64)), batch.column(0).take(pa.array(each(rows))),
+                        pa.array(each(starts - begins).astype(np.int32)), pa.array(np.tile(np.arange(apart + 1, dtype=np.int32), len(starts))),
+                    ],
+                    ["key", "doc_id", "start", "skipped"],
+                )
 
-_COMPARED = "node struct<doc_id: long, start: int>, other struct<doc_id: long, start: int>, similar boolean, begin int, end int, apart array<long>, before long, after long"
+    return run
 
 
-def _compare(percent: int):
-    """Compare paragraphs with the first one of their key.
+def _surroundings(apart: int, skips: tuple[int, ...], skips_after: tuple[int, ...]):
+    """The words before runs of paragraphs, nearest first, and the words after them.
 
-    ``begin`` and ``end`` bound the run of words that a similar pair shares.
-    Two paragraphs that met the same first one meet again under the keys in
-    ``apart`` if they may be similar to each other, which shows in shingles
-    that the first one lacks, and under those in ``before`` and ``after`` if
-    they share more words on that side than either does with the first one.
+    ``skips`` and ``skips_after`` choose the runs by their places in a
+    paragraph.  ``start`` is where a run begins.  ``near`` tells runs apart by
+    their own words and the nearest of those around them.
     """
-    n = _most_apart(percent) + 1
+    length = PARAGRAPH - apart
+    steps = np.arange(REACH)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint32).reshape(-1, WIDTH) for k in (3, 4))
-            if len(a) == 0:
-                continue
-            doc, start = (batch.column(1).field(k).to_numpy(zero_copy_only=False) for k in (0, 1))
-            first = mix(mix(doc.astype(np.int64).view(np.uint64)) + start.astype(np.uint64))[:, None]
-            one, other = _shingle_rows(a), _shingle_rows(b)
-            same = one[:, :, None] == other[:, None, :]
-            common = same.any(axis=2)
-            both = common.sum(axis=1)
-            similar = 100 * both >= percent * (2 * SIZE - both)
-            rest = np.partition(np.where(common, _NONE, one), n - 1, axis=1)[:, :n]
-
-            every = np.arange(len(a))
-            head, tail = common.argmax(axis=1), SIZE - 1 - common[:, ::-1].argmax(axis=1)
-            other_head, other_tail = same[every, head].argmax(axis=1), same[every, tail].argmax(axis=1)
-            before, word_before = _shared_run(a[:, ::-1], b[:, ::-1], WIDTH - REACH - head, WIDTH - REACH - other_head)
-            after, word_after = _shared_run(a, b, REACH + tail + SHINGLE, REACH + other_tail + SHINGLE)
-            sought = batch.column(2).to_numpy()
-            sides = []
-            for side, limit, word in ((BEFORE, WIDTH + other_head - before, word_before), (AFTER, WIDTH + other_tail + after, word_after)):
-                keys = mix(mix(first[:, 0] + (4 * limit + side).astype(np.uint64)) + word.astype(np.uint64))
-                sides.append(pa.array(keys.view(np.int64), mask=~(similar & (word != 0) & (sought & side != 0))))
-            place = batch.column(0).field(1).to_numpy(zero_copy_only=False)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0), batch.column(1), pa.array(similar),
-                    pa.array((place + head - before).astype(np.int32)), pa.array((place + tail + SHINGLE + after).astype(np.int32)),
-                    _lists(mix(first + rest), (rest != _NONE) & (sought == ALL)[:, None]), *sides,
-                ],
-                ["node", "other", "similar", "begin", "end", "apart", "before", "after"],
-            )
+            for words, rows, begins, ends, starts, keys in _paragraphs(batch.column(1).to_pylist(), apart):
+                short = np.pad(np.maximum(words >> np.uint64(32), np.uint64(1)).astype(np.uint32), REACH)
+                for after, skip in (*((False, skip) for skip in skips), *((True, skip) for skip in skips_after)):
+                    place = starts + skip
+                    there = ends - place - length if after else place - begins
+                    some = there > 0
+                    key, place, n = keys[some, skip], place[some], np.minimum(there[some], REACH)
+                    around = short[REACH + place[:, None] + (length + steps if after else -1 - steps)]
+                    around[steps >= n[:, None]] = 0
+                    near = mix(key + around[:, 0] + np.uint64(after))
+                    limits = pa.py_buffer(np.arange(len(n) + 1, dtype=np.int32) * (4 * REACH))
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array(key.view(np.int64)), pa.array(near.view(np.int64)), batch.column(0).take(pa.array(rows[some])),
+                            pa.array((place - begins[some]).astype(np.int32)), pa.array(np.full(len(n), after)), pa.array(n.astype(np.int32)),
+                            pa.Array.from_buffers(pa.binary(), len(n), [None, limits, pa.py_buffer(around)]),
+                        ],
+                        ["key", "near", "doc_id", "start", "after", "n", "words"],
+                    )
 
     return run
 
 
-def _with_first(keys: DataFrame) -> DataFrame:
-    """Each paragraph with the first one of its keys, where a key has several documents."""
-    place, same_key = F.struct("doc_id", "start"), Window.partitionBy("key")
-    met = keys.withColumns({"other": F.min(place).over(same_key), "last": F.max("doc_id").over(same_key)})
-    met = met.where((F.col("last") > F.col("other.doc_id")) & (place > F.col("other")))
-    return met.groupBy(place.alias("node"), "other").agg(F.bit_or("sought").alias("sought"))
+def _shared_words(near: np.ndarray, doc: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For rows in order of ``near`` and ``words``: how many words an earlier document shares at most, and which one."""
+    agree = np.pad((words[1:] == words[:-1]) & (words[1:] != 0), ((0, 0), (0, 1)))
+    common = np.where(near[1:] == near[:-1], np.argmin(agree, axis=1), 0)
+    n, other = np.zeros(len(doc), np.int32), doc.copy()
+    for length in range(REACH, 0, -1):
+        borders = np.flatnonzero(np.append(True, common < length))
+        first = np.repeat(np.minimum.reduceat(doc, borders), np.diff(borders, append=len(doc)))
+        new = (n == 0) & (first < doc)
+        n[new], other[new] = length, first[new]
+    return n, other
 
 
-def _with_words(pairs: DataFrame, around: DataFrame) -> DataFrame:
-    """Pairs with the words of both paragraphs; few are first ones, so only theirs travel for that side."""
-    others = mostly_listed(around.toDF("other", "other_words"), "other", pairs)
-    both = pairs.join(mostly_listed(around, "node", pairs), "node").join(others, "other")
-    return both.select("node", "other", "sought", "words", "other_words")
+def _longest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Surroundings with the number of words that an earlier document shares; those that share none are left out.
+
+    Where ``other`` is an earlier document, it has the same surroundings.
+    """
+    names = ["doc_id", "start", "after", "n", "other"]
+
+    def compared(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+        near, doc = (rows.column(k).to_numpy() for k in ("near", "doc_id"))
+        words = np.frombuffer(b"".join(rows.column("words").to_pylist()), np.uint32).reshape(-1, REACH)
+        n, other = _shared_words(near, doc, words)
+        found = [*(rows.column(k) for k in names[:3]), pa.array(n), pa.array(other)]
+        return pa.RecordBatch.from_arrays(found, names).filter(pa.array(n > 0))
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        copied = batch.column("words").is_null()
+        yield batch.filter(copied).select(names)
+        batch = batch.filter(copied.to_numpy(zero_copy_only=False) == 0)
+        if batch.num_rows:
+            near = batch.column("near").to_numpy()
+            # The rows of the last run may go on in the next batch.
+            last = int(np.searchsorted(near, near[-1]))
+            if last or (held and held[-1].column("near")[-1].as_py() != near[0]):
+                yield compared([*held, batch.slice(0, last)])
+                held = []
+            held.append(batch.slice(last))
+    if held:
+        yield compared(held)
+
+
+def _reaches(texts: DataFrame, apart: int, met: DataFrame) -> DataFrame:
+    """How many words before and after a shared run are those of an earlier document too, and of which."""
+    columns = "key long, near long, doc_id long, start int, after boolean, n int, words binary"
+    around = mostly_listed(texts.mapInArrow(_surroundings(apart, (0,), (apart,)), columns), "key", met)
+    # Few runs lie at different places of their paragraphs; only these need the other runs too.
+    shifted, every = met.where("shifted"), tuple(range(apart + 1))
+    some = mostly_listed(texts, "doc_id", shifted.select("node.doc_id").union(shifted.select("first.doc_id")))
+    around = around.union(mostly_listed(some.mapInArrow(_surroundings(apart, every[1:], every[:-1]), columns), "key", shifted)).drop("key").repartition("near")
+    # Copies of the same surroundings are settled by the first one, which alone is compared with different ones.
+    around = around.withColumn("other", F.min("doc_id").over(Window.partitionBy("near", "words"))).sortWithinPartitions("near", "words")
+    around = around.withColumn("words", F.when(F.col("doc_id") == F.col("other"), F.col("words")))
+    return around.mapInArrow(_longest, "doc_id long, start int, after boolean, n int, other long")
 
 
 def repeated_passages(documents: DataFrame, percent: int = 80) -> DataFrame:
@@ -230,54 +226,51 @@ def repeated_passages(documents: DataFrame, percent: int = 80) -> DataFrame:
     Documents without such a passage have no row.  Rows without a doc_id or a
     text take no part; rows that share a doc_id count as one document.
 
-    MinHash bands bring similar paragraphs together, and their shingles are
-    then compared in full.  Each paragraph meets only the first one of its
-    bands.  Those that this leaves open get new keys from what the first one
-    lacks and meet again, so a crowded band is never compared pair by pair.
+    Similar paragraphs have all but a few of their words in a row in common (22
+    at 80 %), so they meet under a key of these words, and whatever meets is
+    similar.  A ``percent`` of 60 or less would let words inside a paragraph
+    differ and is refused.
     """
+    apart = _most_apart(percent)
+    if apart >= SHINGLE:
+        raise ValueError(f"percent has to be above 60, not {percent}")
     staging = Staging(documents, "passages")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).dropna()
-    keys = texts.mapInArrow(_banded, "key long, doc_id long, start int")
-    pairs = staging.save(_with_first(keys.withColumn("sought", F.lit(ALL))), "pairs")
+    node = F.struct("doc_id", "start")
+    keys = texts.mapInArrow(_keyed(apart), "key long, doc_id long, start int, skipped int")
+    same_run = Window.partitionBy("key")
+    shifted = F.min("skipped").over(same_run) < F.max("skipped").over(same_run)
+    met = keys.withColumns({"first": F.min(node).over(same_run), "shifted": shifted}).where(F.col("doc_id") > F.col("first.doc_id"))
+    met = staging.save(met.select("key", node.alias("node"), "skipped", "first", "shifted"), "met")
     staging.free_shuffles()
 
-    listed = mostly_listed(texts, "doc_id", pairs.select("node.doc_id").union(pairs.select("other.doc_id")))
-    around = listed.mapInArrow(_surroundings, "doc_id long, start int, words binary").select(F.struct("doc_id", "start").alias("node"), "words")
-    read = links = None
-    while links is None or not pairs.isEmpty():
-        # Only paragraphs that still meet another one are read again.
-        around = staging.save(mostly_listed(around, "node", pairs.select("node").union(pairs.select("other"))), "surroundings")
-        if read is not None:
-            staging.drop(read)
-        read = around
-        shares = (pairs.where(F.pmod(F.xxhash64("other"), F.lit(SHARES)) == share) for share in range(SHARES))
-        compared = staging.save_parts((_with_words(some, around).mapInArrow(_compare(percent), _COMPARED) for some in shares), "compared")
-        staging.drop(pairs)
-        across = compared.where("node.doc_id <> other.doc_id")
-        found = across.where("similar").select("node", "other", "begin", "end")
-        links = found if links is None else links.union(found)
-        left = across.where("NOT similar").join(links.select("node").distinct(), "node", "left_anti").select("other").distinct()
-        again = compared.join(left, "other", "left_semi").select(F.explode("apart").alias("key"), "node.*", F.lit(ALL).alias("sought"))
-        for side, name in ((BEFORE, "before"), (AFTER, "after")):
-            again = again.union(compared.where(F.col(name).isNotNull()).select(name, "node.*", F.lit(side)))
-        pairs = staging.save(_with_first(again), "pairs")
-        staging.free_shuffles()
-
-    groups = connected_components(links.select("node", "other"), staging).where("node.doc_id <> component.doc_id")
-    reach = links.groupBy("node").agg(
-        F.min(F.struct("begin", "other.doc_id")).alias("left"), F.min(F.struct((-F.col("end")).alias("end"), F.col("other.doc_id"))).alias("right")
+    begin = F.col("node.start") + F.col("skipped")
+    copies = met.groupBy("node").agg(
+        F.min("first").alias("first"), F.max("first").alias("last"), F.min(begin).alias("begin"), (F.max(begin) + PARAGRAPH - apart).alias("end")
     )
-    start, end = F.col("node.start"), F.col("node.start") + PARAGRAPH
-    removed = groups.join(reach, "node", "left").select(
-        "node.doc_id", F.coalesce("left.begin", start).alias("start"), F.coalesce(-F.col("right.end"), end).alias("end"),
-        F.array_compact(
-            F.array("component.doc_id", F.when(F.col("left.begin") < start, F.col("left.doc_id")), F.when(-F.col("right.end") > end, F.col("right.doc_id")))
-        ).alias("kept"),
+    copies = staging.save(copies, "copies")
+    # Groups with different first paragraphs belong together if a paragraph is in both.
+    several = copies.where("first <> last").select("node")
+    links = mostly_listed(met, "node", several).join(several, "node", "left_semi").select("node", F.col("first").alias("other"))
+    firsts = met.select(F.col("first").alias("node")).distinct()
+    links = links.union(mostly_listed(copies, "node", firsts).join(firsts, "node", "left_semi").select("node", F.col("first").alias("other")))
+    groups = connected_components(links, staging)
+    staging.free_shuffles()
+
+    named = copies.join(groups.toDF("first", "component"), "first", "left").select("node", "begin", "end", F.coalesce("component", "first")["doc_id"].alias("kept"))
+    moved = groups.where("node.doc_id <> component.doc_id").join(mostly_listed(copies, "node", groups), "node", "left_anti")
+    moved = moved.select("node", F.col("node.start").alias("begin"), (F.col("node.start") + PARAGRAPH).alias("end"), F.col("component.doc_id").alias("kept"))
+    before, after = (F.when(F.col("after") == side, F.col("n")).otherwise(0) for side in (False, True))
+    further = _reaches(texts, apart, met).select(
+        F.struct("doc_id", "start").alias("node"), (F.col("start") - before).alias("begin"),
+        (F.col("start") + PARAGRAPH - apart + after).alias("end"), F.col("other").alias("kept"),
     )
+    removed = named.union(moved).union(further).select("node.doc_id", F.col("begin").alias("start"), "end", "kept")
+
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
     so_far = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     passages = removed.withColumn("apart", F.coalesce(F.col("start") > so_far, F.lit(True)).cast("int"))
     passages = passages.withColumn("passage", F.sum("apart").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
     return passages.groupBy("doc_id", "passage").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("kept")))).alias("kept_doc_ids")
+        F.min("start").alias("start"), F.max("end").alias("end"), F.array_sort(F.collect_set("kept")).alias("kept_doc_ids")
     ).drop("passage")
